@@ -70,7 +70,7 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
 def read_stage(spark: SparkSession, store: CallStore) -> DataFrame:
     """All staged records of all types, with ``event_type`` taken from the table."""
     frames = [
-        tag_event_type(spark.read.parquet(path), event_type)
+        tag_event_type(text_keys(spark.read.parquet(path)), event_type)
         for event_type, path in store.stage.items()
     ]
     return union_by_name(frames)
