@@ -31,13 +31,15 @@ class ListedScope:
         A semi-join: a date listed twice never doubles a record, and a record
         with an unlisted or NULL date is dropped.
         """
-        return records.join(self.frame, on=[EVENT_TYPE, CALL_DATE], how="left_semi")
+        kept = records.join(self.frame, on=[EVENT_TYPE, CALL_DATE], how="left_semi")
+        return kept.select(*records.columns)
 
     def flag(self, records: DataFrame, name: str = "listed") -> DataFrame:
         """Records with a boolean column telling whether they are on a listed pair."""
         marked = self.frame.withColumn(name, F.lit(True))
         joined = records.join(marked, on=[EVENT_TYPE, CALL_DATE], how="left")
-        return joined.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+        flag = F.coalesce(F.col(name), F.lit(False)).alias(name)
+        return joined.select(*records.columns, flag)
 
 
 def on_listed_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
