@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacfreq.operators.sizing import broadcast_if_small
+from tacfreq.operators.sizing import materialize_for_join
 from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, TAC
 
 
@@ -17,13 +17,14 @@ def as_scope(pairs: DataFrame) -> DataFrame:
 class ListedScope:
     """The listed pairs, prepared once for the semi-joins of one plan.
 
-    The manifest is broadcast once a count shows it small, so records are
-    filtered where they are read and never shuffled for scoping.
+    The manifest is parsed once and kept; it is broadcast once a count shows
+    it small, so records are filtered where they are read and never shuffled
+    for scoping.
     """
 
     def __init__(self, pairs: DataFrame):
         self.pairs = pairs
-        self.frame = broadcast_if_small(as_scope(pairs))
+        self.frame = materialize_for_join(as_scope(pairs))
 
     def restrict(self, records: DataFrame) -> DataFrame:
         """Records whose (event_type, call_event_date) equals a listed pair.

@@ -81,13 +81,10 @@ def text_keys(frame: DataFrame) -> DataFrame:
     types (such as a DATE call date) cast to string. String columns are left
     untouched so their filters still reach the Parquet scan."""
     types = {f.name: f.dataType for f in frame.schema.fields}
-    cols = [
-        F.col(name).cast("string").alias(name)
-        if name in TEXT_KEYS and not isinstance(types[name], StringType)
-        else F.col(name)
-        for name in frame.columns
-    ]
-    return frame.select(*cols)
+    recast = [n for n in TEXT_KEYS if n in types and not isinstance(types[n], StringType)]
+    if not recast:
+        return frame
+    return frame.withColumns({n: F.col(n).cast("string") for n in recast})
 
 
 def history_records(raw: DataFrame, type_column: str = HISTORY_TYPE_COLUMN) -> DataFrame:
