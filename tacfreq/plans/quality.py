@@ -60,16 +60,14 @@ def duplicate_records(stage: DataFrame) -> DataFrame:
 def stage_history_copies(stage: DataFrame, history: DataFrame) -> DataFrame:
     """Staged records that the store already holds, with how often each input
     holds them. Records match on type and all 69 columns, NULL equal to NULL."""
-    stage_ids = stage.select(EVENT_TYPE, "id").distinct()
-    history_ids = history.select(EVENT_TYPE, "id").distinct()
-    common = materialize_for_join(stage_ids.join(history_ids, on=[EVENT_TYPE, "id"], how="inner"))
-
-    def copies(frame: DataFrame, name: str) -> DataFrame:
-        records = frame.select(*RECORD_KEY).join(common, on=[EVENT_TYPE, "id"], how="left_semi")
-        return records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias(name))
-
-    left = copies(stage, "stage_copies")
-    right = copies(history, "history_copies")
+    # The store is far larger than the stage: filter it by the staged ids,
+    # then filter the stage by the ids that matched, and group only those.
+    stage_ids = materialize_for_join(stage.select(EVENT_TYPE, "id").distinct())
+    held = history.select(*RECORD_KEY).join(stage_ids, on=[EVENT_TYPE, "id"], how="left_semi")
+    right = held.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("history_copies"))
+    matched_ids = materialize_for_join(right.select(EVENT_TYPE, "id").distinct())
+    staged = stage.select(*RECORD_KEY).join(matched_ids, on=[EVENT_TYPE, "id"], how="left_semi")
+    left = staged.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("stage_copies"))
     condition = [left[c].eqNullSafe(right[c]) for c in RECORD_KEY]
     matched = left.join(right, on=condition, how="inner")
     return matched.select(
