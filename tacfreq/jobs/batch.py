@@ -8,6 +8,7 @@ directory names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tacfreq.jobs.inputs import StoreInputs
 from tacfreq.plans import batch
@@ -21,17 +22,23 @@ def _read_back(spark: SparkSession, output: str, like: DataFrame) -> DataFrame:
     return written.select(*output_columns(like))
 
 
+def _empty_like(stage: DataFrame) -> DataFrame:
+    """No records, in the enriched layout (for a run that wrote nothing)."""
+    records = stage.withColumn("tac_frequency", F.lit(None).cast("bigint"))
+    return records.select(*output_columns(records)).where(F.lit(False))
+
+
 def enrich_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled run: incremental enrichment of all types and listed
     dates, written by partition replacement."""
     s = StoreInputs(spark, folder)
     output = new_work_folder(spark, "enriched")
-    batch.enrich_batch(
+    run = batch.enrich_batch(
         spark, s.stage, s.history, s.lines, output,
         mode=INCREMENTAL, sink=batch.REPLACE,
         input_paths=[*s.store.stage.values(), s.store.history, s.store.manifest],
     )
-    return _read_back(spark, output, enrich(s.stage, s.history, s.pairs, INCREMENTAL))
+    return _empty_like(s.stage) if run.written is None else _read_back(spark, output, run.written)
 
 
 def partition_replace(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +46,12 @@ def partition_replace(spark: SparkSession, folder: str) -> DataFrame:
     second run must leave the same records."""
     s = StoreInputs(spark, folder)
     output = new_work_folder(spark, "replaced")
-    for _ in range(2):
+    runs = [
         batch.enrich_batch(spark, s.stage, s.history, s.lines, output, INCREMENTAL, batch.REPLACE)
-    return _read_back(spark, output, enrich(s.stage, s.history, s.pairs, INCREMENTAL))
+        for _ in range(2)
+    ]
+    last = runs[-1].written
+    return _empty_like(s.stage) if last is None else _read_back(spark, output, last)
 
 
 def partitioned_write(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ has staged records. The output may not overlap an input.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,16 @@ REPLACE = "replace"
 OVERWRITE = "overwrite"
 
 
+@dataclass
+class BatchRun:
+    """What a run did: the per-partition ``plan`` (``event_type``,
+    ``event_date``, ``action``, ``rows``) and the enriched records it wrote
+    (None when it wrote nothing)."""
+
+    plan: DataFrame
+    written: DataFrame | None
+
+
 def output_schema(enriched: DataFrame, type_dir: str = HISTORY_TYPE_COLUMN) -> StructType:
     """Schema to read the output back with, partition columns as text."""
     fields = [f for f in enriched.schema.fields if f.name not in (EVENT_TYPE, CALL_DATE)]
@@ -73,9 +84,8 @@ def enrich_batch(
     sink: str = REPLACE,
     input_paths: list[str] = (),
     type_dir: str = HISTORY_TYPE_COLUMN,
-) -> DataFrame:
-    """Enrich and write; return the per-partition plan of the run
-    (``event_type``, ``event_date``, ``action``, ``rows``).
+) -> BatchRun:
+    """Enrich and write; return what the run did.
 
     ``sink`` is ``replace`` (only touched partitions change, listed ones left
     without rows are cleared) or ``overwrite`` (the output is replaced).
@@ -87,11 +97,11 @@ def enrich_batch(
     plan = listed_partitions_plan(pairs, stage).persist()
     if plan.where(F.col("action") != "skip").isEmpty():
         log.warning("no listed type has staged records; nothing written")
-        return plan
+        return BatchRun(plan, None)
     enriched = enrich(stage, history, pairs, mode)
     if sink == OVERWRITE:
         partitioned_write(enriched, output, type_dir)
     else:
         clear = partitions_to_clear(spark, plan, output, output_schema(enriched, type_dir), type_dir)
         partition_replace(enriched, output, clear, type_dir)
-    return plan
+    return BatchRun(plan, enriched)

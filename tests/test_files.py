@@ -140,8 +140,8 @@ def test_no_manifest_writes_nothing(spark, store):
     batch.enrich_batch(spark, stage, history, read_manifest_files(spark, f"{store}/dates"), out)
     before = _written(spark, out)
     no_lines = read_manifest_files(spark, f"{store}/missing")
-    plan = batch.enrich_batch(spark, stage, history, no_lines, out)
-    assert plan.count() == 0
+    run = batch.enrich_batch(spark, stage, history, no_lines, out)
+    assert run.plan.count() == 0 and run.written is None
     assert _written(spark, out) == before
 
 
