@@ -6,8 +6,9 @@ star around its least node in O(log^2 n) rounds. Each round is a few
 aggregations and joins over the edges, never a per-node collection, so a
 component holding a third of all nodes is still spread over many tasks: the
 minimum per node is a partial aggregation and adaptive execution splits the
-skewed join partition of a hub node. Each round is checkpointed to the shared
-checkpoint folder, which cuts the lineage and survives a lost executor.
+skewed join partition of a hub node. Each round is written as a table to the
+shared checkpoint folder and read back, which cuts the lineage, survives a lost
+executor and gives the next round exact sizes to plan with.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacfreq.storage import new_work_folder
+
 MAX_ROUNDS = 100
 
 
@@ -54,20 +57,35 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every component is a star around its least node: each
     larger end has one edge and no node is both a larger and a smaller end."""
-    if not edges.groupBy("big").count().where(F.col("count") > 1).isEmpty():
-        return False
-    centres = edges.select(F.col("small").alias("big")).distinct()
-    return edges.join(centres, on="big", how="left_semi").isEmpty()
+    ends = edges.select(F.col("big").alias("node"), F.lit(1).alias("as_big"), F.lit(0).alias("as_small"))
+    ends = ends.unionByName(
+        edges.select(F.col("small").alias("node"), F.lit(0).alias("as_big"), F.lit(1).alias("as_small"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("as_big").alias("b"), F.max("as_small").alias("s"))
+    return per_node.where((F.col("b") > 1) | ((F.col("b") >= 1) & (F.col("s") == 1))).isEmpty()
+
 
+def _kept(edges: DataFrame, folder: str, round_no: int) -> DataFrame:
+    path = f"{folder}/round={round_no}"
+    edges.write.parquet(path)
+    return edges.sparkSession.read.parquet(path)
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, work_folder: str | None = None, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
     """Map every node of ``edges`` (string columns ``src``, ``dst``) to the
-    least node of its component: columns ``node``, ``component``."""
-    current = _normalized(edges).checkpoint()
-    for _ in range(max_rounds):
+    least node of its component: columns ``node``, ``component``.
+
+    Rounds are kept under ``work_folder``, a fresh folder on shared storage
+    (by default a new one under the session's checkpoint folder).
+    """
+    folder = work_folder or new_work_folder(edges.sparkSession, "components")
+    current = _kept(_normalized(edges), folder, 0)
+    for round_no in range(1, max_rounds + 1):
         if _is_star_forest(current):
             break
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _kept(_small_star(_large_star(current)), folder, round_no)
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     members = current.select(F.col("big").alias("node"), F.col("small").alias("component"))

@@ -16,7 +16,17 @@ from tacfreq.operators.frequency import tac_frequency
 from tacfreq.operators.scope import ListedScope, known_tac
 from tacfreq.operators.sizing import materialize_for_join
 from tacfreq.plans.enrich import counted_rows
-from tacfreq.schema import CALL_DATE, DEVICE, EVENT_TYPE, FREQUENCY, FREQUENCY_KEY, SCOPE, SIM, TAC
+from tacfreq.schema import (
+    CALL_DATE,
+    DEVICE,
+    EVENT_DATE,
+    EVENT_TYPE,
+    FREQUENCY,
+    FREQUENCY_KEY,
+    SCOPE,
+    SIM,
+    TAC,
+)
 
 
 def listed_frequencies(scope: ListedScope, stage: DataFrame, history: DataFrame | None) -> DataFrame:
@@ -99,11 +109,20 @@ def rolling_frequency(
     it belongs to, the ends are kept only when listed, and the devices are
     counted per end: one pass, no per-date loop, no all-pairs join.
     """
+    # Only days inside some listed window matter; at most ``days`` per listed
+    # pair, so a store spanning years is cut to those days before the fan-out.
+    listed_day = iso_date(F.col(EVENT_DATE))
+    useful = materialize_for_join(
+        scope.pairs.where(listed_day.isNotNull())
+        .select(EVENT_TYPE, F.explode(F.sequence(F.date_sub(listed_day, days - 1), listed_day)).alias("day"))
+        .distinct()
+    )
     rows = [
         known_tac(f.select(EVENT_TYPE, TAC, iso_date(F.col(CALL_DATE)).alias("day"), DEVICE))
         for f in (stage, history)
     ]
-    dated = rows[0].unionByName(rows[1]).where(F.col("day").isNotNull()).distinct()
+    in_windows = rows[0].unionByName(rows[1]).join(useful, on=[EVENT_TYPE, "day"], how="left_semi")
+    dated = in_windows.distinct()
     ends = dated.select(
         EVENT_TYPE, TAC, DEVICE,
         F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("end"),
