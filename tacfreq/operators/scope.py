@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacfreq.operators.sizing import materialize_for_join
-from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, TAC
+from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, EVENT_TYPES, TAC
 
 
 def as_scope(pairs: DataFrame) -> DataFrame:
@@ -58,9 +60,15 @@ def known_tac(records: DataFrame) -> DataFrame:
     return records.where(F.col(TAC).isNotNull())
 
 
-def present_types(stage: DataFrame) -> DataFrame:
-    """Event types with at least one staged record, on any date."""
-    return stage.select(EVENT_TYPE).distinct()
+def present_types(stage: DataFrame, event_types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+    """Event types with at least one staged record, on any date.
+
+    Each type is probed with a one-row limit: the type filter removes the
+    other types' tables from the scan and each task stops at its first row,
+    so the stage is not read in full.
+    """
+    probes = [stage.where(F.col(EVENT_TYPE) == t).select(EVENT_TYPE).limit(1) for t in event_types]
+    return reduce(DataFrame.unionByName, probes)
 
 
 def active_types(pairs: DataFrame, stage: DataFrame) -> DataFrame:
