@@ -18,9 +18,14 @@ from tacfreq.operators.manifest import listed_pairs
 from tacfreq.operators.sizing import BROADCAST_ROW_LIMIT
 from tacfreq.plans.enrich import INCREMENTAL, enrich
 from tacfreq.plans.quality import listed_partitions_plan
-from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, HISTORY_TYPE_COLUMN
+from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, EVENT_TYPES, HISTORY_TYPE_COLUMN
 from tacfreq.sinks.parquet import check_disjoint, partition_replace, partitioned_write
-from tacfreq.sources.files import read_optional
+from tacfreq.sources.files import (
+    read_history_files,
+    read_manifest_files,
+    read_optional,
+    read_stage_files,
+)
 
 log = logging.getLogger(__name__)
 
@@ -105,3 +110,27 @@ def enrich_batch(
         clear = partitions_to_clear(spark, plan, output, output_schema(enriched, type_dir), type_dir)
         partition_replace(enriched, output, clear, type_dir)
     return BatchRun(plan, enriched)
+
+
+def enrich_batch_files(
+    spark: SparkSession,
+    stage_prefix: str,
+    history_root: str,
+    dates_prefix: str,
+    output: str,
+    mode: str = INCREMENTAL,
+    sink: str = REPLACE,
+    tolerant: bool = False,
+    type_dir: str = HISTORY_TYPE_COLUMN,
+) -> BatchRun:
+    """The batch job on a store laid out as files: stage in
+    ``<stage_prefix>.<type>/``, history under ``<history_root>/`` partitioned by
+    type and date, manifests in ``<dates_prefix>.<type>``. History is read only
+    for the listed types and dates."""
+    lines = read_manifest_files(spark, dates_prefix)
+    stage = read_stage_files(spark, stage_prefix, tolerant=tolerant)
+    history = read_history_files(
+        spark, history_root, listed_pairs(lines), type_column=type_dir, tolerant=tolerant
+    )
+    inputs = [f"{stage_prefix}.{t}" for t in EVENT_TYPES] + [history_root]
+    return enrich_batch(spark, stage, history, lines, output, mode, sink, inputs, type_dir)

@@ -180,3 +180,12 @@ def test_permission_like_errors_are_not_swallowed(spark, tmp_path):
     bad.write_text("x")
     with pytest.raises((AnalysisException, Exception)):
         read_optional(spark, str(bad), None).count()
+
+
+def test_batch_on_file_layout(spark, store):
+    out = f"{store}/out-files"
+    run = batch.enrich_batch_files(spark, f"{store}/stage", f"{store}/history", f"{store}/dates", out)
+    assert sorted((r.event_type, r.event_date, r.action) for r in run.plan.collect()) == [
+        (G, "2024-01-01", "write"), (G, "2024-01-02", "write"), (MO, "2024-01-01", "write"),
+    ]
+    assert (G, "2024-01-01", 1, 3) in _written(spark, out)
