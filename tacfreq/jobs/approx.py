@@ -1,7 +1,7 @@
 """Approximate frequency jobs for volumes where exact counting costs too much.
 
 Their results have no single right value, so the tests hold them to error
-bounds against the exact jobs instead of to reference SQL.
+bounds against the exact jobs instead of to expected SQL.
 """
 
 from __future__ import annotations

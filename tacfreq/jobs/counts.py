@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tacfreq.jobs.inputs import StoreInputs
-from tacfreq.jobs.reference_sql import RECORD_LIST, STORE_CTES, distinct_sql
+from tacfreq.jobs.expected_sql import RECORD_LIST, STORE_CTES, distinct_sql
 from tacfreq.operators.frequency import device_union as union_devices
 from tacfreq.operators.frequency import distinct_devices as distinct_device_rows
 from tacfreq.operators.frequency import group_count as count_records

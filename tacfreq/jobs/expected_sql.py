@@ -1,6 +1,6 @@
-"""Shared parts of the reference SQL that states what the jobs return.
+"""Shared parts of the expected SQL that states what the jobs return.
 
-The reference SQL is DuckDB text over views named after the store's tables
+The expected SQL is DuckDB text over views named after the store's tables
 (``stage_gprs_call`` ... ``call_history``, ``event_dates``). The tests run it
 and compare its rows with the Spark jobs' rows. ``STORE_CTES`` defines:
 

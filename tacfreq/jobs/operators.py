@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tacfreq.functions.dates import iso_date
 from tacfreq.jobs.inputs import StoreInputs
-from tacfreq.jobs.reference_sql import RECORD_LIST, STORE_CTES, distinct_sql
+from tacfreq.jobs.expected_sql import RECORD_LIST, STORE_CTES, distinct_sql
 from tacfreq.operators.frequency import attach_frequency as attach
 from tacfreq.operators.frequency import key_projection, tac_frequency
 from tacfreq.operators.frequency import merge_stage_history as stack_stage_history
@@ -166,7 +166,7 @@ WHERE call_event_date = (
 
 def filter_known_tac(spark: SparkSession, folder: str) -> DataFrame:
     """Key rows of earlier records on listed pairs that name a model: the
-    history side of the older job's count input."""
+    earlier-record input of a per-day count that skips unknown models."""
     s = StoreInputs(spark, folder)
     return known_tac(s.scope.restrict(key_projection(s.history)))
 
@@ -208,10 +208,10 @@ LEFT JOIN frequencies f
 
 
 def attach_frequency_one_day(spark: SparkSession, folder: str) -> DataFrame:
-    """The older per-day job on the latest staged day: within that day and
-    each type, staged key rows get the count of distinct devices per model
-    over staged and earlier rows of the day with a known model, joined on the
-    model alone."""
+    """A per-day count on the latest staged day: within that day and each
+    type, staged key rows get the count of distinct devices per model over
+    staged and earlier rows of the day with a known model, joined on the model
+    alone, as a run scoped to one type and day does."""
     s = StoreInputs(spark, folder)
     day = _latest_staged_day(s.stage)
     frames = [_one_day(s.stage, s.history, event_type, day) for event_type in EVENT_TYPES]

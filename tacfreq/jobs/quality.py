@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tacfreq.jobs.inputs import StoreInputs
-from tacfreq.jobs.reference_sql import RECORD_LIST, STORE_CTES, distinct_sql
+from tacfreq.jobs.expected_sql import RECORD_LIST, STORE_CTES, distinct_sql
 from tacfreq.operators import manifest
 from tacfreq.operators.scope import active_types as types_to_process
 from tacfreq.plans import quality
@@ -22,8 +22,8 @@ ISO_SQL = (
 
 
 def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The first cell of each non-empty manifest line, as the current job
-    reads it: repeats kept, an empty first cell as NULL, junk kept."""
+    """The first cell of each non-empty manifest line (the first-cell
+    reading): repeats kept, an empty first cell as NULL, junk kept."""
     s = StoreInputs(spark, folder)
     return manifest.first_cells(s.lines).select(EVENT_TYPE, "event_date")
 
@@ -32,7 +32,7 @@ MANIFEST_SCAN_SQL = STORE_CTES + "SELECT event_type, event_date FROM first_cells
 
 
 def manifest_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty cell of every manifest line, as the older job reads it."""
+    """Every non-empty cell of every manifest line (the every-cell reading)."""
     s = StoreInputs(spark, folder)
     return manifest.every_cell(s.lines)
 

@@ -1,9 +1,9 @@
 """Readings of the manifest: which (event type, date) pairs a run processes.
 
 The input is one row per raw manifest line (``line_id``, ``event_type``,
-``line``). The current reading takes the first cell of each non-empty line; the
-older reading takes every non-empty cell. Both are kept because they disagree
-on lines such as ``2026-02-22,2026-02-23``.
+``line``). The first-cell reading, which runs use, takes the first cell of each
+non-empty line; the every-cell reading takes every non-empty cell. Both are
+kept because they disagree on lines such as ``2026-02-22,2026-02-23``.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ def every_cell(lines: DataFrame) -> DataFrame:
 
 
 def listed_pairs(lines: DataFrame) -> DataFrame:
-    """The distinct (event_type, event_date) pairs a run processes, as the
-    current job reads its manifests: first cells, NULL dates left out."""
+    """The distinct (event_type, event_date) pairs a run processes, by the
+    first-cell reading: first cells, NULL dates left out."""
     return (
         first_cells(lines)
         .where(F.col(EVENT_DATE).isNotNull())
@@ -59,7 +59,7 @@ def listed_pairs(lines: DataFrame) -> DataFrame:
 
 
 def every_cell_pairs(lines: DataFrame) -> DataFrame:
-    """The distinct pairs of the older every-cell reading."""
+    """The distinct pairs of the every-cell reading."""
     return every_cell(lines).distinct()
 
 

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folders and a
-DuckDB runner for the reference SQL."""
+DuckDB runner for the expected SQL."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def odd() -> str:
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL in DuckDB over views of the store's tables."""
+    """Run expected SQL in DuckDB over views of the store's tables."""
     con = duckdb.connect()
     for table in STORE_TABLES:
         path = os.path.join(folder, f"{table}.parquet")

@@ -1,4 +1,4 @@
-"""The frequency jobs against their reference SQL on two stores: the regular
+"""The frequency jobs against their expected SQL on two stores: the regular
 one and one with extra NULLs, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, name, job, sql):
+def test_job_matches_expected_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name, job, sql):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)

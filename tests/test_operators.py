@@ -1,4 +1,4 @@
-"""Single-operator jobs against their reference SQL."""
+"""Single-operator jobs against their expected SQL."""
 
 from __future__ import annotations
 
@@ -16,14 +16,14 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     job = getattr(jobs, name)
     sql = getattr(jobs, name.upper() + "_SQL")
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
     job = getattr(jobs, name)
     sql = getattr(jobs, name.upper() + "_SQL")
     assert_same_rows(job(spark, odd), odd, sql)
