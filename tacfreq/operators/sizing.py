@@ -16,19 +16,25 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The frame marked for broadcast when it has at most ``limit`` rows.
+def _limit(limit: int | None) -> int:
+    return BROADCAST_ROW_LIMIT if limit is None else limit
+
+
+def broadcast_if_small(frame: DataFrame, limit: int | None = None) -> DataFrame:
+    """The frame marked for broadcast when it has at most ``limit`` rows
+    (default ``BROADCAST_ROW_LIMIT``).
 
     Use for inputs that are cheap to count, such as a manifest.
     """
-    return F.broadcast(frame) if frame.count() <= limit else frame
+    return F.broadcast(frame) if frame.count() <= _limit(limit) else frame
 
 
-def materialize_for_join(frame: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute an aggregated join side once, then broadcast it when small.
+def materialize_for_join(frame: DataFrame, limit: int | None = None) -> DataFrame:
+    """Compute an aggregated join side once, then broadcast it when it has at
+    most ``limit`` rows (default ``BROADCAST_ROW_LIMIT``).
 
     The frame is persisted (memory, then disk) so that the count and the join
     share one computation; lost blocks are recomputed from lineage.
     """
     kept = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= limit else kept
+    return F.broadcast(kept) if kept.count() <= _limit(limit) else kept

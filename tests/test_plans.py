@@ -78,3 +78,18 @@ def test_date_typed_call_date_gives_same_result(spark, sf001):
     date_rows = {(r.id, r.call_event_date, r.tac_frequency) for r in as_date.collect()}
     iso = {row for row in text_rows if len(row[1]) == 10 and row[1][4] == "-"}
     assert date_rows == iso
+
+
+def test_large_frequency_table_falls_back_to_shuffle_join(spark, sf001, monkeypatch):
+    from tacfreq.operators import sizing
+
+    expected = sorted(tuple(r) for r in counts.enrich_incremental(spark, sf001).collect())
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = counts.enrich_incremental(spark, sf001)
+        joins = [line for line in _plan(shuffled).splitlines() if "LeftOuter" in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
+        assert sorted(tuple(r) for r in shuffled.collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
