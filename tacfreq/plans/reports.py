@@ -109,12 +109,16 @@ def rolling_frequency(
     it belongs to, the ends are kept only when listed, and the devices are
     counted per end: one pass, no per-date loop, no all-pairs join.
     """
-    # Only days inside some listed window matter; at most ``days`` per listed
-    # pair, so a store spanning years is cut to those days before the fan-out.
+    # Valid listed days as dates. A valid date text is in canonical form, so
+    # equal dates mean equal text and matching on dates is matching on text.
     listed_day = iso_date(F.col(EVENT_DATE))
+    ends = materialize_for_join(
+        scope.pairs.select(EVENT_TYPE, listed_day.alias("day")).where(F.col("day").isNotNull()).distinct()
+    )
+    # Only days inside some listed window matter: at most ``days`` per listed
+    # pair, so a store spanning years is cut to those days before the fan-out.
     useful = materialize_for_join(
-        scope.pairs.where(listed_day.isNotNull())
-        .select(EVENT_TYPE, F.explode(F.sequence(F.date_sub(listed_day, days - 1), listed_day)).alias("day"))
+        ends.select(EVENT_TYPE, F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day"))).alias("day"))
         .distinct()
     )
     rows = [
@@ -123,16 +127,16 @@ def rolling_frequency(
     ]
     in_windows = rows[0].unionByName(rows[1]).join(useful, on=[EVENT_TYPE, "day"], how="left_semi")
     dated = in_windows.distinct()
-    ends = dated.select(
+    on_day = dated.select(EVENT_TYPE, TAC, "day").join(ends, on=[EVENT_TYPE, "day"], how="left_semi").distinct()
+    fanned = dated.select(
         EVENT_TYPE, TAC, DEVICE,
-        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("end"),
-    ).withColumn(CALL_DATE, F.date_format("end", "yyyy-MM-dd"))
-    windowed = scope.restrict(ends.select(EVENT_TYPE, CALL_DATE, TAC, DEVICE))
-    counts = windowed.groupBy(*FREQUENCY_KEY).agg(distinct_count(DEVICE).alias("devices_7d"))
-    on_day = known_tac(
-        counted_rows(scope, stage, history, columns=(EVENT_TYPE, CALL_DATE, TAC))
-    ).where(iso_date(F.col(CALL_DATE)).isNotNull()).distinct()
-    return on_day.join(counts, on=list(FREQUENCY_KEY), how="inner")
+        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("day"),
+    ).join(ends, on=[EVENT_TYPE, "day"], how="left_semi")
+    counts = fanned.groupBy(EVENT_TYPE, "day", TAC).agg(distinct_count(DEVICE).alias("devices_7d"))
+    joined = on_day.join(counts, on=[EVENT_TYPE, "day", TAC], how="inner")
+    return joined.select(
+        EVENT_TYPE, F.date_format("day", "yyyy-MM-dd").alias(CALL_DATE), TAC, "devices_7d"
+    )
 
 
 def subscriber_frequency(scope: ListedScope, stage: DataFrame, history: DataFrame) -> DataFrame:
