@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacfreq.operators.sizing import materialize_for_join
+from tacfreq.operators import sizing
 from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, EVENT_TYPES, TAC
 
 
@@ -16,17 +17,32 @@ def as_scope(pairs: DataFrame) -> DataFrame:
     return pairs.select(EVENT_TYPE, F.col(EVENT_DATE).alias(CALL_DATE))
 
 
+# Most listed pairs for which the listed types and dates are also written into
+# the scan as literal filters.
+LITERAL_FILTER_LIMIT = 10_000
+
+
 class ListedScope:
     """The listed pairs, prepared once for the semi-joins of one plan.
 
     The manifest is parsed once and kept; it is broadcast once a count shows
     it small, so records are filtered where they are read and never shuffled
-    for scoping.
+    for scoping. When it is small enough, the listed types and dates also go
+    into the scan as ``IN`` filters, which Parquet uses to skip row groups and
+    partitioned stores use to skip whole directories.
     """
 
     def __init__(self, pairs: DataFrame):
         self.pairs = pairs
-        self.frame = materialize_for_join(as_scope(pairs))
+        kept = as_scope(pairs).persist(StorageLevel.MEMORY_AND_DISK)
+        count = kept.count()
+        self.frame = F.broadcast(kept) if count <= sizing.BROADCAST_ROW_LIMIT else kept
+        self.prefilter = None
+        if count <= LITERAL_FILTER_LIMIT:
+            listed = kept.collect()
+            types = sorted({row[EVENT_TYPE] for row in listed})
+            dates = sorted({row[CALL_DATE] for row in listed})
+            self.prefilter = F.col(EVENT_TYPE).isin(types) & F.col(CALL_DATE).isin(dates)
 
     def restrict(self, records: DataFrame) -> DataFrame:
         """Records whose (event_type, call_event_date) equals a listed pair.
@@ -34,7 +50,8 @@ class ListedScope:
         A semi-join: a date listed twice never doubles a record, and a record
         with an unlisted or NULL date is dropped.
         """
-        kept = records.join(self.frame, on=[EVENT_TYPE, CALL_DATE], how="left_semi")
+        narrowed = records if self.prefilter is None else records.where(self.prefilter)
+        kept = narrowed.join(self.frame, on=[EVENT_TYPE, CALL_DATE], how="left_semi")
         return kept.select(*records.columns)
 
     def flag(self, records: DataFrame, name: str = "listed") -> DataFrame:
