@@ -15,23 +15,56 @@ nothing is counted twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tacfreq.operators.frequency import tac_frequency
+from tacfreq.operators import sizing
 from tacfreq.operators.scope import ListedScope
-from tacfreq.operators.sizing import materialize_for_join
-from tacfreq.schema import DEVICE, FREQUENCY, FREQUENCY_KEY
+from tacfreq.schema import CALL_DATE, DEVICE, EVENT_TYPE, FREQUENCY, FREQUENCY_KEY, TAC
 from tacfreq.sources.files import read_optional
 
 DEVICE_KEY = (*FREQUENCY_KEY, DEVICE)
 
+# Model and device may be NULL, and NULL must match NULL. Each is matched as a
+# (value, is-null) pair of non-null columns: exact, and an ordinary equi-join
+# whose keys a pre-partitioned base can serve without a new shuffle.
+MATCH_KEY = (EVENT_TYPE, CALL_DATE, "tac_value", "tac_missing", "device_value", "device_missing")
+
+
+def _with_match_key(frame: DataFrame) -> DataFrame:
+    return frame.select(
+        *DEVICE_KEY,
+        F.coalesce(F.col(TAC), F.lit("")).alias("tac_value"),
+        F.col(TAC).isNull().alias("tac_missing"),
+        F.coalesce(F.col(DEVICE), F.lit("")).alias("device_value"),
+        F.col(DEVICE).isNull().alias("device_missing"),
+    )
+
 
 def _base_devices(scope: ListedScope, history: DataFrame) -> DataFrame:
     return scope.restrict(history.select(*DEVICE_KEY)).distinct()
 
 
+def _prepared_base(scope: ListedScope, history: DataFrame) -> DataFrame:
+    """The base devices as match keys, computed once.
+
+    Broadcast when a count shows them small; otherwise hash-partitioned on the
+    match key and kept, so each micro-batch shuffles only its own records.
+    """
+    keys = _with_match_key(_base_devices(scope, history)).select(*MATCH_KEY)
+    kept = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= sizing.BROADCAST_ROW_LIMIT:
+        return F.broadcast(kept)
+    kept.unpersist()
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = keys.repartition(partitions, *MATCH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    placed.count()
+    return placed
+
+
 def _write_batch(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
@@ -54,10 +87,10 @@ def start_frequency_stream(
     query processes what has landed and stops; otherwise it keeps running.
     """
     scope = ListedScope(pairs)
-    base = materialize_for_join(_base_devices(scope, history))
-    scoped = scope.restrict(stream.select(*DEVICE_KEY))
-    same = [scoped[c].eqNullSafe(base[c]) for c in DEVICE_KEY]
-    new = scoped.join(base, on=same, how="left_anti").dropDuplicates(list(DEVICE_KEY))
+    base = _prepared_base(scope, history)
+    scoped = _with_match_key(scope.restrict(stream.select(*DEVICE_KEY)))
+    unseen = scoped.join(base, on=list(MATCH_KEY), how="left_anti").select(*DEVICE_KEY)
+    new = unseen.dropDuplicates(list(DEVICE_KEY))
     counts = new.groupBy(*FREQUENCY_KEY).agg(F.count(F.lit(1)).alias("streamed"))
     writer = (
         counts.writeStream.outputMode("update")

@@ -91,3 +91,19 @@ def test_stream_source_reads_partition_type(spark, tmp_path):
     stream = read_staged_stream(spark, f"{root}/landing", schema)
     assert stream.isStreaming and "event_type" in stream.columns
     assert stream.schema["call_event_date"].dataType.simpleString() == "string"
+
+
+def test_frequency_stream_with_partitioned_base(spark, tmp_path, monkeypatch):
+    from tacfreq.operators import sizing
+
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
+    root = str(tmp_path)
+    schema = spark.createDataFrame([], RECORD).schema
+    history = spark.createDataFrame(HISTORY, f"event_type string, {RECORD}")
+    pairs = spark.createDataFrame(LISTED, "event_type string, event_date string")
+    _land(spark, f"{root}/landing", FIRST + SECOND)
+    stream = read_staged_stream(spark, f"{root}/landing", schema)
+    start_frequency_stream(stream, history, pairs, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = current_frequencies(spark, history, pairs, f"{root}/out").collect()
+    result = {(r.event_type, r.call_event_date, r.tac_code): r.tac_frequency for r in got}
+    assert result == _brute_force(FIRST + SECOND + HISTORY)
