@@ -35,13 +35,14 @@ class ListedScope:
     def __init__(self, pairs: DataFrame):
         self.pairs = pairs
         kept = as_scope(pairs).persist(StorageLevel.MEMORY_AND_DISK)
-        count = kept.count()
+        # One job reads a small manifest whole; only a larger one is counted.
+        head = kept.limit(LITERAL_FILTER_LIMIT + 1).collect()
+        count = len(head) if len(head) <= LITERAL_FILTER_LIMIT else kept.count()
         self.frame = F.broadcast(kept) if count <= sizing.BROADCAST_ROW_LIMIT else kept
         self.prefilter = None
         if count <= LITERAL_FILTER_LIMIT:
-            listed = kept.collect()
-            types = sorted({row[EVENT_TYPE] for row in listed})
-            dates = sorted({row[CALL_DATE] for row in listed})
+            types = sorted({row[EVENT_TYPE] for row in head})
+            dates = sorted({row[CALL_DATE] for row in head})
             self.prefilter = F.col(EVENT_TYPE).isin(types) & F.col(CALL_DATE).isin(dates)
 
     def restrict(self, records: DataFrame) -> DataFrame:
