@@ -355,3 +355,29 @@ def device_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DEVICE_UNION_SQL = DISTINCT_DEVICES_SQL
+
+
+def tac_frequency_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed type and date: staged records, records without a model and
+    records whose model was seen on fewer than 2, 5 and 10 devices."""
+    s = StoreInputs(spark, folder)
+    return reports.risk_profile(s.scope, s.stage, s.history)
+
+
+TAC_FREQUENCY_RISK_PROFILE_SQL = STORE_CTES + """
+, per_key AS (
+  SELECT s.event_type, s.call_event_date, s.tac_code, count(*) AS records
+  FROM stage s JOIN listed l ON l.event_type = s.event_type AND l.event_date = s.call_event_date
+  GROUP BY ALL
+), keyed AS (
+  SELECT p.*, f.tac_frequency FROM per_key p LEFT JOIN frequencies f
+    ON f.event_type = p.event_type AND f.call_event_date = p.call_event_date AND f.tac_code = p.tac_code
+)
+SELECT event_type, call_event_date,
+       CAST(sum(records) AS BIGINT) AS records,
+       CAST(sum(CASE WHEN tac_code IS NULL THEN records ELSE 0 END) AS BIGINT) AS no_model,
+       CAST(sum(CASE WHEN tac_frequency < 2 THEN records ELSE 0 END) AS BIGINT) AS below_2,
+       CAST(sum(CASE WHEN tac_frequency < 5 THEN records ELSE 0 END) AS BIGINT) AS below_5,
+       CAST(sum(CASE WHEN tac_frequency < 10 THEN records ELSE 0 END) AS BIGINT) AS below_10
+FROM keyed GROUP BY ALL
+"""

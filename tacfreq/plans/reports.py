@@ -219,3 +219,33 @@ def low_frequency_records(
     return records.join(side, on=list(FREQUENCY_KEY), how="inner").select(
         EVENT_TYPE, "id", CALL_DATE, TAC, DEVICE, FREQUENCY
     )
+
+
+def risk_profile(
+    scope: ListedScope, stage: DataFrame, history: DataFrame, thresholds: tuple[int, ...] = (2, 5, 10)
+) -> DataFrame:
+    """Per listed scope: the staged records an incremental run emits, those
+    without a model, and those whose model was seen on fewer than each
+    threshold of distinct devices (the records at re-identification risk).
+
+    Records are counted per key first, so only two aggregated tables meet.
+    """
+    per_key = scope.restrict(stage.select(*FREQUENCY_KEY)).groupBy(*FREQUENCY_KEY).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    frequencies = listed_frequencies(scope, stage, history)
+    # Records without a model never match a frequency, as in the enrichment.
+    same = [per_key[c].eqNullSafe(frequencies[c]) for c in FREQUENCY_KEY]
+    keyed = per_key.join(frequencies, on=same, how="left").select(
+        per_key[EVENT_TYPE], per_key[CALL_DATE], per_key[TAC], "records",
+        F.when(per_key[TAC].isNotNull(), frequencies[FREQUENCY]).alias(FREQUENCY),
+    )
+    bands = [
+        F.sum(F.when(F.col(FREQUENCY) < k, F.col("records")).otherwise(0)).cast("bigint").alias(f"below_{k}")
+        for k in thresholds
+    ]
+    return keyed.groupBy(*SCOPE).agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum(F.when(F.col(TAC).isNull(), F.col("records")).otherwise(0)).cast("bigint").alias("no_model"),
+        *bands,
+    )

@@ -27,6 +27,7 @@ CASES = [
     ("tac_frequency_backfill", counts.tac_frequency_backfill, counts.TAC_FREQUENCY_BACKFILL_SQL),
     ("tac_frequency_changes", counts.tac_frequency_changes, counts.TAC_FREQUENCY_CHANGES_SQL),
     ("daily_scope_summary", counts.daily_scope_summary, counts.DAILY_SCOPE_SUMMARY_SQL),
+    ("tac_frequency_risk_profile", counts.tac_frequency_risk_profile, counts.TAC_FREQUENCY_RISK_PROFILE_SQL),
     ("history_partition_scan", counts.history_partition_scan, counts.HISTORY_PARTITION_SCAN_SQL),
     ("binary_string_scan", counts.binary_string_scan, counts.BINARY_STRING_SCAN_SQL),
     ("key_projection", counts.key_projection, counts.KEY_PROJECTION_SQL),
