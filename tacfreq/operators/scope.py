@@ -63,11 +63,6 @@ class ListedScope:
         return joined.select(*records.columns, flag)
 
 
-def on_listed_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Records whose (event_type, call_event_date) equals a listed pair."""
-    return ListedScope(pairs).restrict(records)
-
-
 def filter_event_date(records: DataFrame, call_date: str) -> DataFrame:
     """Records of one call date, compared as text."""
     return records.where(F.col(CALL_DATE) == F.lit(call_date))

@@ -20,15 +20,6 @@ def _limit(limit: int | None) -> int:
     return BROADCAST_ROW_LIMIT if limit is None else limit
 
 
-def broadcast_if_small(frame: DataFrame, limit: int | None = None) -> DataFrame:
-    """The frame marked for broadcast when it has at most ``limit`` rows
-    (default ``BROADCAST_ROW_LIMIT``).
-
-    Use for inputs that are cheap to count, such as a manifest.
-    """
-    return F.broadcast(frame) if frame.count() <= _limit(limit) else frame
-
-
 def materialize_for_join(frame: DataFrame, limit: int | None = None) -> DataFrame:
     """Compute an aggregated join side once, then broadcast it when it has at
     most ``limit`` rows (default ``BROADCAST_ROW_LIMIT``).
