@@ -23,3 +23,14 @@ def rename_columns(frame: DataFrame, renames: dict[str, str]) -> DataFrame:
     if absent:
         raise ValueError(f"no such columns: {', '.join(absent)}")
     return frame.withColumnsRenamed(renames)
+
+
+def require_columns(frame: DataFrame, columns: tuple[str, ...], what: str) -> None:
+    """Raise when ``frame`` lacks any of ``columns``.
+
+    Counting must not run on a column that is absent: read through an explicit
+    schema it would turn into NULLs, and all NULL devices count as one.
+    """
+    missing = [c for c in columns if c not in frame.columns]
+    if missing:
+        raise ValueError(f"{what} lack key columns: {', '.join(missing)}")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacfreq.operators.frequency import attach_frequency, merge_stage_history, tac_frequency
+from tacfreq.operators.records import require_columns
 from tacfreq.operators.scope import ListedScope, active_types, of_types
 from tacfreq.schema import DEVICE, EVENT_TYPE, FREQUENCY, FREQUENCY_KEY, RECORD_COLUMNS
 
@@ -73,6 +74,9 @@ def enrich(
     """
     if mode not in MODES:
         raise ValueError(f"unknown enrichment mode {mode!r}; use one of {MODES}")
+    require_columns(stage, (*FREQUENCY_KEY, DEVICE), "staged records")
+    if history is not None:
+        require_columns(history, (*FREQUENCY_KEY, DEVICE), "earlier records")
     scope = ListedScope(pairs)
     counted_history = None if mode == FIRST_RUN else history
     frequencies = tac_frequency(counted_rows(scope, stage, counted_history))

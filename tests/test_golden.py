@@ -82,3 +82,11 @@ def test_restate_agrees_with_incremental_on_staged_rows(spark, inputs):
     later = {r.id: r.tac_frequency for r in enrich(stage, history, pairs).collect()}
     restated = {r.id: r.tac_frequency for r in enrich(stage, history, pairs, "restate").collect()}
     assert all(restated[k] == v for k, v in later.items())
+
+
+def test_missing_key_column_is_refused(spark, inputs):
+    stage, history, pairs = inputs
+    with pytest.raises(ValueError):
+        enrich(stage.drop("imei_hash"), history, pairs)
+    with pytest.raises(ValueError):
+        enrich(stage, history.drop("tac_code"), pairs)
