@@ -25,6 +25,7 @@ from tacfreq.operators import sizing
 from tacfreq.operators.scope import ListedScope
 from tacfreq.schema import CALL_DATE, DEVICE, EVENT_TYPE, FREQUENCY, FREQUENCY_KEY, TAC
 from tacfreq.sources.files import read_optional
+from tacfreq.streaming.sources import with_trigger
 
 DEVICE_KEY = (*FREQUENCY_KEY, DEVICE)
 
@@ -79,12 +80,14 @@ def start_frequency_stream(
     output: str,
     checkpoint: str,
     available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start counting new devices per key from a stream of staged records.
 
     ``stream`` carries ``event_type`` and record columns; ``history`` the
     earlier records; ``pairs`` the listed pairs. With ``available_now`` the
-    query processes what has landed and stops; otherwise it keeps running.
+    query processes what has landed and stops; otherwise it keeps running,
+    every ``interval`` (such as ``"5 minutes"``) when one is given.
     """
     scope = ListedScope(pairs)
     base = _prepared_base(scope, history)
@@ -97,8 +100,7 @@ def start_frequency_stream(
         .foreachBatch(_write_batch(output))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def streamed_counts(spark: SparkSession, output: str) -> DataFrame | None:

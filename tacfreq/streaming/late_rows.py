@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tacfreq.functions.dates import iso_date
 from tacfreq.schema import CALL_DATE, EVENT_TYPE, LOAD_DATE
 from tacfreq.sources.files import read_optional
+from tacfreq.streaming.sources import with_trigger
 
 SCOPE_KEY = (EVENT_TYPE, CALL_DATE)
 
@@ -42,8 +43,10 @@ def start_late_rows_stream(
     checkpoint: str,
     max_delay: int = 2,
     available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start tracking late records of a stream of staged records."""
+    """Start tracking late records of a stream of staged records; see
+    ``start_frequency_stream`` for ``available_now`` and ``interval``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
@@ -54,8 +57,7 @@ def start_late_rows_stream(
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def current_late_rows(spark: SparkSession, output: str) -> DataFrame:

@@ -8,6 +8,7 @@ backlog is replayed in arrival order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tacfreq.schema import EVENT_TYPE
@@ -34,3 +35,11 @@ def read_staged_stream(
         .parquet(landing)
     )
     return text_keys(stream)
+
+
+def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str | None) -> DataStreamWriter:
+    """Process what has landed and stop, or keep running (every ``interval``
+    when one is given)."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval) if interval else writer
