@@ -95,5 +95,9 @@ def active_types(pairs: DataFrame, stage: DataFrame) -> DataFrame:
 
 
 def of_types(records: DataFrame, types: DataFrame) -> DataFrame:
-    """Records whose type is in a small table of types."""
+    """Records whose type is in a table of event types.
+
+    The table holds at most one row per known event type (it comes from
+    ``active_types``), so broadcasting it is bounded by construction.
+    """
     return records.join(F.broadcast(types.select(EVENT_TYPE)), on=EVENT_TYPE, how="left_semi")

@@ -123,6 +123,7 @@ def listed_partitions_plan(pairs: DataFrame, stage: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("stage_rows"))
         .withColumnRenamed(CALL_DATE, EVENT_DATE)
     )
+    # At most one row per known event type: a bounded broadcast.
     present = present_types(stage).withColumn("present", F.lit(True))
     joined = pairs.join(on_pair, on=[EVENT_TYPE, EVENT_DATE], how="left").join(
         F.broadcast(present), on=EVENT_TYPE, how="left"
