@@ -20,12 +20,21 @@ def _limit(limit: int | None) -> int:
     return BROADCAST_ROW_LIMIT if limit is None else limit
 
 
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame persisted (memory, then disk) and its row count, so that the
+    count and later uses share one computation; lost blocks are recomputed
+    from lineage."""
+    kept = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count()
+
+
+def fits_broadcast(rows: int, limit: int | None = None) -> bool:
+    """Whether a join side of ``rows`` rows may be broadcast."""
+    return rows <= _limit(limit)
+
+
 def materialize_for_join(frame: DataFrame, limit: int | None = None) -> DataFrame:
     """Compute an aggregated join side once, then broadcast it when it has at
-    most ``limit`` rows (default ``BROADCAST_ROW_LIMIT``).
-
-    The frame is persisted (memory, then disk) so that the count and the join
-    share one computation; lost blocks are recomputed from lineage.
-    """
-    kept = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= _limit(limit) else kept
+    most ``limit`` rows (default ``BROADCAST_ROW_LIMIT``)."""
+    kept, rows = counted(frame)
+    return F.broadcast(kept) if fits_broadcast(rows, limit) else kept

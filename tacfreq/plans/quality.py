@@ -15,7 +15,7 @@ from tacfreq.functions.dates import iso_date, is_iso_date
 from tacfreq.functions.validity import is_device_hash, is_tac
 from tacfreq.operators.manifest import all_cells, every_cell_pairs, listed_pairs
 from tacfreq.operators.scope import ListedScope, known_tac, present_types
-from tacfreq.operators.sizing import materialize_for_join
+from tacfreq.operators.sizing import counted, fits_broadcast, materialize_for_join
 from tacfreq.schema import (
     CALL_DATE,
     DEVICE,
@@ -62,8 +62,15 @@ def stage_history_copies(stage: DataFrame, history: DataFrame) -> DataFrame:
     holds them. Records match on type and all 69 columns, NULL equal to NULL."""
     # The store is far larger than the stage: filter it by the staged ids,
     # then filter the stage by the ids that matched, and group only those.
-    stage_ids = materialize_for_join(stage.select(EVENT_TYPE, "id").distinct())
-    held = history.select(*RECORD_KEY).join(stage_ids, on=[EVENT_TYPE, "id"], how="left_semi")
+    # With many staged ids, they are first met with the store's ids on two
+    # narrow columns; the ids both hold are few, as copies are rare.
+    stage_ids, rows = counted(stage.select(EVENT_TYPE, "id").distinct())
+    if fits_broadcast(rows):
+        held_ids = F.broadcast(stage_ids)
+    else:
+        store_ids = history.select(EVENT_TYPE, "id").distinct()
+        held_ids = materialize_for_join(store_ids.join(stage_ids, on=[EVENT_TYPE, "id"], how="inner"))
+    held = history.select(*RECORD_KEY).join(held_ids, on=[EVENT_TYPE, "id"], how="left_semi")
     right = held.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("history_copies"))
     matched_ids = materialize_for_join(right.select(EVENT_TYPE, "id").distinct())
     staged = stage.select(*RECORD_KEY).join(matched_ids, on=[EVENT_TYPE, "id"], how="left_semi")

@@ -93,3 +93,11 @@ def test_large_frequency_table_falls_back_to_shuffle_join(spark, sf001, monkeypa
         assert sorted(tuple(r) for r in shuffled.collect()) == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_copies_with_many_staged_ids(spark, sf001, monkeypatch):
+    from tacfreq.operators import sizing
+    from tests.conftest import assert_same_rows
+
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
+    assert_same_rows(quality.stage_history_copies(spark, sf001), sf001, quality.STAGE_HISTORY_COPIES_SQL)
