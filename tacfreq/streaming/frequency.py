@@ -24,8 +24,8 @@ from tacfreq.operators.frequency import tac_frequency
 from tacfreq.operators import sizing
 from tacfreq.operators.scope import ListedScope
 from tacfreq.schema import CALL_DATE, DEVICE, EVENT_TYPE, FREQUENCY, FREQUENCY_KEY, TAC
-from tacfreq.sources.files import read_optional
 from tacfreq.streaming.sources import with_trigger
+from tacfreq.streaming.state import compact, current_state
 
 DEVICE_KEY = (*FREQUENCY_KEY, DEVICE)
 
@@ -106,10 +106,12 @@ def start_frequency_stream(
 def streamed_counts(spark: SparkSession, output: str) -> DataFrame | None:
     """Latest streamed device count per key (counts only grow, so the
     largest is the latest); None before the first batch."""
-    written = read_optional(spark, output)
-    if written is None:
-        return None
-    return written.groupBy(*FREQUENCY_KEY).agg(F.max("streamed").alias("streamed"))
+    return current_state(spark, output, FREQUENCY_KEY, ["streamed"])
+
+
+def compact_frequency_stream(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the streamed counts so readers skip the batches it covers."""
+    return compact(spark, output, FREQUENCY_KEY, ["streamed"])
 
 
 def current_frequencies(

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tacfreq.functions.dates import iso_date
 from tacfreq.schema import CALL_DATE, EVENT_TYPE, LOAD_DATE
-from tacfreq.sources.files import read_optional
 from tacfreq.streaming.sources import with_trigger
+from tacfreq.streaming.state import compact, current_state
 
 SCOPE_KEY = (EVENT_TYPE, CALL_DATE)
 
@@ -60,11 +59,18 @@ def start_late_rows_stream(
     return with_trigger(writer, available_now, interval).start()
 
 
+VALUES = ("late_rows", "max_delay")
+
+
 def current_late_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Latest late-record counts per type and call date."""
-    schema = "event_type string, call_event_date date, late_rows bigint, max_delay int"
-    written = read_optional(spark, output, StructType.fromDDL(schema), basePath=output)
-    return written.groupBy(*SCOPE_KEY).agg(
-        F.max("late_rows").alias("late_rows"),
-        F.max("max_delay").alias("max_delay"),
-    )
+    """Latest late-record counts per type and call date (both only grow)."""
+    state = current_state(spark, output, SCOPE_KEY, VALUES)
+    if state is None:
+        schema = "event_type string, call_event_date date, late_rows bigint, max_delay int"
+        return spark.createDataFrame([], schema)
+    return state
+
+
+def compact_late_rows(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the late-record counts so readers skip the batches it covers."""
+    return compact(spark, output, SCOPE_KEY, VALUES)

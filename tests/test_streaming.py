@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from tacfreq.streaming.frequency import current_frequencies, start_frequency_stream
-from tacfreq.streaming.late_rows import current_late_rows, start_late_rows_stream
+from tacfreq.streaming.frequency import compact_frequency_stream, current_frequencies, start_frequency_stream
+from tacfreq.streaming.late_rows import compact_late_rows, current_late_rows, start_late_rows_stream
 from tacfreq.streaming.sources import read_staged_stream
 
 G, MO = "gprsCall", "mobileOriginatedCall"
@@ -107,3 +107,34 @@ def test_frequency_stream_with_partitioned_base(spark, tmp_path, monkeypatch):
     got = current_frequencies(spark, history, pairs, f"{root}/out").collect()
     result = {(r.event_type, r.call_event_date, r.tac_code): r.tac_frequency for r in got}
     assert result == _brute_force(FIRST + SECOND + HISTORY)
+
+
+def test_compaction_keeps_the_state(spark, tmp_path):
+    root = str(tmp_path)
+    schema = spark.createDataFrame([], RECORD).schema
+    history = spark.createDataFrame(HISTORY, f"event_type string, {RECORD}")
+    pairs = spark.createDataFrame(LISTED, "event_type string, event_date string")
+
+    def run():
+        stream = read_staged_stream(spark, f"{root}/landing", schema)
+        start_frequency_stream(stream, history, pairs, f"{root}/out", f"{root}/ckpt").awaitTermination()
+        late = read_staged_stream(spark, f"{root}/landing", schema)
+        start_late_rows_stream(late, f"{root}/late", f"{root}/late_ckpt").awaitTermination()
+
+    def state():
+        got = current_frequencies(spark, history, pairs, f"{root}/out").collect()
+        late = sorted(tuple(r) for r in current_late_rows(spark, f"{root}/late").collect())
+        return {(r.event_type, r.call_event_date, r.tac_code): r.tac_frequency for r in got}, late
+
+    _land(spark, f"{root}/landing", FIRST)
+    run()
+    before = state()
+    assert compact_frequency_stream(spark, f"{root}/out") is not None
+    compact_late_rows(spark, f"{root}/late")
+    assert state() == before
+    _land(spark, f"{root}/landing", SECOND)
+    run()
+    compact_frequency_stream(spark, f"{root}/out")
+    frequencies, late = state()
+    assert frequencies == _brute_force(FIRST + SECOND + HISTORY)
+    assert late == [(G, date(2024, 1, 1), 3, 4), (G, date(2024, 1, 2), 1, 3)]
