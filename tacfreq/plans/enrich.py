@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from tacfreq.operators.frequency import attach_frequency, merge_stage_history, tac_frequency
 from tacfreq.operators.records import require_columns
 from tacfreq.operators.scope import ListedScope, active_types, of_types
-from tacfreq.schema import DEVICE, EVENT_TYPE, FREQUENCY, FREQUENCY_KEY, RECORD_COLUMNS
+from tacfreq.schema import (
+    DEVICE,
+    EVENT_TYPE,
+    FREQUENCY,
+    FREQUENCY_KEY,
+    RECORD_COLUMNS,
+    STORED_FREQUENCY,
+)
 
 FIRST_RUN = "first_run"
 INCREMENTAL = "incremental"
@@ -81,7 +88,8 @@ def enrich(
     counted_history = None if mode == FIRST_RUN else history
     frequencies = tac_frequency(counted_rows(scope, stage, counted_history))
 
-    emitted = scope.restrict(stage)
+    # A frequency the records already carry is stale; the new one replaces it.
+    emitted = scope.restrict(stage.drop(FREQUENCY, STORED_FREQUENCY))
     if mode == RESTATE and history is not None:
         emitted = merge_stage_history(emitted, scope.restrict(history))
         emitted = of_types(emitted, active_types(pairs, stage))

@@ -90,3 +90,12 @@ def test_missing_key_column_is_refused(spark, inputs):
         enrich(stage.drop("imei_hash"), history, pairs)
     with pytest.raises(ValueError):
         enrich(stage, history.drop("tac_code"), pairs)
+
+
+def test_stale_frequency_on_staged_records_is_replaced(spark, inputs):
+    stage, history, pairs = inputs
+    stale = stage.withColumn("tac_frequency", F.lit(999).cast("bigint"))
+    fresh = {r.id: r.tac_frequency for r in enrich(stage, history, pairs).collect()}
+    out = enrich(stale, history, pairs)
+    assert out.columns.count("tac_frequency") == 1
+    assert {r.id: r.tac_frequency for r in out.collect()} == fresh
