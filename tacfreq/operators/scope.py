@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tacfreq.operators import sizing
@@ -17,42 +17,52 @@ def as_scope(pairs: DataFrame) -> DataFrame:
     return pairs.select(EVENT_TYPE, F.col(EVENT_DATE).alias(CALL_DATE))
 
 
-# Most listed pairs for which the listed types and dates are also written into
-# the scan as literal filters.
+# Most listed pairs a scope applies as a literal filter instead of a join.
 LITERAL_FILTER_LIMIT = 10_000
 
 
-class ListedScope:
-    """The listed pairs, prepared once for the semi-joins of one plan.
+def _pair(event_type: Column, call_date: Column) -> Column:
+    return F.struct(event_type.alias(EVENT_TYPE), call_date.alias(CALL_DATE))
+
 
-    The manifest is parsed once and kept; it is broadcast once a count shows
-    it small, so records are filtered where they are read and never shuffled
-    for scoping. When it is small enough, the listed types and dates also go
-    into the scan as ``IN`` filters, which Parquet uses to skip row groups and
-    partitioned stores use to skip whole directories.
+class ListedScope:
+    """The listed pairs, prepared once for every scoping step of one plan.
+
+    The manifest is parsed once and kept. A manifest of at most
+    ``LITERAL_FILTER_LIMIT`` pairs (read whole in one job) becomes a filter:
+    ``(event_type, call_event_date) IN (listed pairs)``, a hash-set lookup
+    inside generated code, plus ``IN`` filters on type and date alone that
+    Parquet uses to skip row groups and a partitioned store uses to skip
+    directories. A larger manifest is counted and joined: broadcast into a
+    semi-join when within the broadcast limit, otherwise a shuffle join.
+    Either way records are filtered where they are read.
     """
 
     def __init__(self, pairs: DataFrame):
         self.pairs = pairs
         kept = as_scope(pairs).persist(StorageLevel.MEMORY_AND_DISK)
-        # One job reads a small manifest whole; only a larger one is counted.
         head = kept.limit(LITERAL_FILTER_LIMIT + 1).collect()
         count = len(head) if len(head) <= LITERAL_FILTER_LIMIT else kept.count()
         self.frame = F.broadcast(kept) if count <= sizing.BROADCAST_ROW_LIMIT else kept
-        self.prefilter = None
+        self.listed = None
         if count <= LITERAL_FILTER_LIMIT:
-            types = sorted({row[EVENT_TYPE] for row in head})
-            dates = sorted({row[CALL_DATE] for row in head})
-            self.prefilter = F.col(EVENT_TYPE).isin(types) & F.col(CALL_DATE).isin(dates)
+            listed = sorted({(row[EVENT_TYPE], row[CALL_DATE]) for row in head})
+            types = sorted({t for t, _ in listed})
+            dates = sorted({d for _, d in listed})
+            exact = _pair(F.col(EVENT_TYPE), F.col(CALL_DATE)).isin(
+                [_pair(F.lit(t), F.lit(d)) for t, d in listed]
+            )
+            self.listed = F.col(EVENT_TYPE).isin(types) & F.col(CALL_DATE).isin(dates) & exact
 
     def restrict(self, records: DataFrame) -> DataFrame:
         """Records whose (event_type, call_event_date) equals a listed pair.
 
-        A semi-join: a date listed twice never doubles a record, and a record
-        with an unlisted or NULL date is dropped.
+        A date listed twice never doubles a record, and a record with an
+        unlisted or NULL date is dropped.
         """
-        narrowed = records if self.prefilter is None else records.where(self.prefilter)
-        kept = narrowed.join(self.frame, on=[EVENT_TYPE, CALL_DATE], how="left_semi")
+        if self.listed is not None:
+            return records.where(self.listed)
+        kept = records.join(self.frame, on=[EVENT_TYPE, CALL_DATE], how="left_semi")
         return kept.select(*records.columns)
 
     def flag(self, records: DataFrame, name: str = "listed") -> DataFrame:

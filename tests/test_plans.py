@@ -101,3 +101,19 @@ def test_copies_with_many_staged_ids(spark, sf001, monkeypatch):
 
     monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
     assert_same_rows(quality.stage_history_copies(spark, sf001), sf001, quality.STAGE_HISTORY_COPIES_SQL)
+
+
+def test_large_manifest_is_joined(spark, sf001, monkeypatch):
+    from tacfreq.operators import scope
+    from tests.conftest import assert_same_rows
+
+    monkeypatch.setattr(scope, "LITERAL_FILTER_LIMIT", 0)
+    frame = counts.tac_frequency(spark, sf001)
+    assert "LeftSemi" in _plan(frame)
+    assert_same_rows(frame, sf001, counts.TAC_FREQUENCY_SQL)
+
+
+def test_small_manifest_is_a_filter(spark, sf001):
+    plan = _plan(counts.tac_frequency(spark, sf001))
+    assert "LeftSemi" not in plan
+    assert "INSET" in plan.upper() or "IN ([" in plan
