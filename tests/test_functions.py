@@ -66,6 +66,7 @@ def test_strict_iso_dates(spark, text, expected):
 
 
 def test_key_shapes(spark):
+    # model codes and device hashes made up for the test
     rows = [("35693803", "a" * 40, True, True), ("3569380", "a" * 39, False, False),
             ("3569380x", "A" * 40, False, False), ("35693803 ", "g" * 40, False, False),
             ("٣٥٦٩٣٨٠٣", "0123456789abcdef" * 2 + "01234567", False, True)]
