@@ -5,9 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tacfreq.operators.manifest import listed_pairs
 from tacfreq.operators.scope import ListedScope
+from tacfreq.schema import EVENT_TYPE, FREQUENCY, HISTORY_TYPE_COLUMN
+from tacfreq.sources.files import read_optional
 from tacfreq.sources.tables import CallStore, history_records, read_manifest_lines, read_stage
 
 
@@ -25,8 +28,16 @@ class StoreInputs:
 
     @cached_property
     def raw_history(self) -> DataFrame:
-        """The store of earlier records as written."""
-        return self.spark.read.parquet(self.store.history)
+        """The store of earlier records as written; before the first run, when
+        there is none, an empty table shaped like the stage."""
+        found = read_optional(self.spark, self.store.history)
+        if found is not None:
+            return found
+        record = [f for f in self.stage.schema.fields if f.name != EVENT_TYPE]
+        schema = StructType(
+            [StructField(HISTORY_TYPE_COLUMN, StringType()), *record, StructField(FREQUENCY, LongType())]
+        )
+        return self.spark.createDataFrame([], schema)
 
     @cached_property
     def history(self) -> DataFrame:

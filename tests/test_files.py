@@ -189,3 +189,18 @@ def test_batch_on_file_layout(spark, store):
         (G, "2024-01-01", "write"), (G, "2024-01-02", "write"), (MO, "2024-01-01", "write"),
     ]
     assert (G, "2024-01-01", 1, 3) in _written(spark, out)
+
+
+def test_store_without_earlier_records(spark, sf0001, tmp_path):
+    import shutil
+
+    from tacfreq.jobs import counts, quality
+    from tacfreq.schema import MANIFEST_TABLE, STAGE_TABLES
+
+    for name in (*STAGE_TABLES.values(), MANIFEST_TABLE):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    folder = str(tmp_path)
+    first = sorted(tuple(r) for r in counts.enrich_first_run(spark, folder).collect())
+    later = sorted(tuple(r) for r in counts.enrich_incremental(spark, folder).collect())
+    assert first == later and first
+    assert quality.history_partition_inventory(spark, folder).count() == 0
