@@ -115,24 +115,30 @@ def rolling_frequency(
     ends = materialize_for_join(
         scope.pairs.select(EVENT_TYPE, listed_day.alias("day")).where(F.col("day").isNotNull()).distinct()
     )
-    # Only days inside some listed window matter: at most ``days`` per listed
-    # pair, so a store spanning years is cut to those days before the fan-out.
-    useful = materialize_for_join(
-        ends.select(EVENT_TYPE, F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day"))).alias("day"))
-        .distinct()
+    # Each listed end with the days of its window: at most ``days`` rows per
+    # listed pair. Joining records to it keeps only days inside some window
+    # (a store spanning years is cut to those days) and yields exactly the
+    # (record, window end) pairs, with no fan-out to unlisted ends.
+    windows = materialize_for_join(
+        ends.select(
+            EVENT_TYPE,
+            F.col("day").alias("end"),
+            F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day"))).alias("day"),
+        )
     )
     rows = [
         known_tac(f.select(EVENT_TYPE, TAC, iso_date(F.col(CALL_DATE)).alias("day"), DEVICE))
         for f in (stage, history)
     ]
-    in_windows = rows[0].unionByName(rows[1]).join(useful, on=[EVENT_TYPE, "day"], how="left_semi")
+    in_windows = rows[0].unionByName(rows[1]).join(
+        windows.select(EVENT_TYPE, "day").distinct(), on=[EVENT_TYPE, "day"], how="left_semi"
+    )
     dated = in_windows.distinct()
     on_day = dated.select(EVENT_TYPE, TAC, "day").join(ends, on=[EVENT_TYPE, "day"], how="left_semi").distinct()
-    fanned = dated.select(
-        EVENT_TYPE, TAC, DEVICE,
-        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("day"),
-    ).join(ends, on=[EVENT_TYPE, "day"], how="left_semi")
-    counts = fanned.groupBy(EVENT_TYPE, "day", TAC).agg(distinct_count(DEVICE).alias("devices_7d"))
+    paired = dated.join(windows, on=[EVENT_TYPE, "day"], how="inner")
+    counts = paired.groupBy(EVENT_TYPE, F.col("end").alias("day"), TAC).agg(
+        distinct_count(DEVICE).alias("devices_7d")
+    )
     joined = on_day.join(counts, on=[EVENT_TYPE, "day", TAC], how="inner")
     return joined.select(
         EVENT_TYPE, F.date_format("day", "yyyy-MM-dd").alias(CALL_DATE), TAC, "devices_7d"
