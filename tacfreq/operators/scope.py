@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ class ListedScope:
 
     def __init__(self, pairs: DataFrame):
         self.pairs = pairs
-        kept = as_scope(pairs).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = sizing.keep(as_scope(pairs))
         head = kept.limit(LITERAL_FILTER_LIMIT + 1).collect()
         count = len(head) if len(head) <= LITERAL_FILTER_LIMIT else kept.count()
         self.frame = F.broadcast(kept) if count <= sizing.BROADCAST_ROW_LIMIT else kept

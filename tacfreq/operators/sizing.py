@@ -7,6 +7,9 @@ where adaptive execution splits skewed partitions of the large side.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +23,38 @@ def _limit(limit: int | None) -> int:
     return BROADCAST_ROW_LIMIT if limit is None else limit
 
 
-def counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """The frame persisted (memory, then disk) and its row count, so that the
-    count and later uses share one computation; lost blocks are recomputed
+# Frames persisted inside each open ``released_after`` block.
+_open_blocks: list[list[DataFrame]] = []
+
+
+@contextmanager
+def released_after() -> Iterator[None]:
+    """Unpersist, on leaving the block, every frame ``keep`` persisted inside
+    it. Use around work that ends in its own actions, such as a write; lazy
+    frames built inside stay correct after it, just recomputed."""
+    block: list[DataFrame] = []
+    _open_blocks.append(block)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(block)
+        for frame in block:
+            frame.unpersist()
+
+
+def keep(frame: DataFrame) -> DataFrame:
+    """The frame persisted (memory, then disk); lost blocks are recomputed
     from lineage."""
     kept = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    for block in _open_blocks:
+        block.append(kept)
+    return kept
+
+
+def counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame kept and its row count, so that the count and later uses
+    share one computation."""
+    kept = keep(frame)
     return kept, kept.count()
 
 

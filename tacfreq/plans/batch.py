@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tacfreq.operators.manifest import listed_pairs
-from tacfreq.operators.sizing import BROADCAST_ROW_LIMIT
+from tacfreq.operators.sizing import BROADCAST_ROW_LIMIT, released_after
 from tacfreq.plans.enrich import INCREMENTAL, enrich
 from tacfreq.plans.quality import listed_partitions_plan
 from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, EVENT_TYPES, HISTORY_TYPE_COLUMN
@@ -103,12 +103,13 @@ def enrich_batch(
     if plan.where(F.col("action") != "skip").isEmpty():
         log.warning("no listed type has staged records; nothing written")
         return BatchRun(plan, None)
-    enriched = enrich(stage, history, pairs, mode)
-    if sink == OVERWRITE:
-        partitioned_write(enriched, output, type_dir)
-    else:
-        clear = partitions_to_clear(spark, plan, output, output_schema(enriched, type_dir), type_dir)
-        partition_replace(enriched, output, clear, type_dir)
+    with released_after():
+        enriched = enrich(stage, history, pairs, mode)
+        if sink == OVERWRITE:
+            partitioned_write(enriched, output, type_dir)
+        else:
+            clear = partitions_to_clear(spark, plan, output, output_schema(enriched, type_dir), type_dir)
+            partition_replace(enriched, output, clear, type_dir)
     return BatchRun(plan, enriched)
 
 

@@ -117,3 +117,15 @@ def test_small_manifest_is_a_filter(spark, sf001):
     plan = _plan(counts.tac_frequency(spark, sf001))
     assert "LeftSemi" not in plan
     assert "INSET" in plan.upper() or "IN ([" in plan
+
+
+def test_frames_kept_in_a_block_are_released(spark):
+    from tacfreq.operators.sizing import keep, released_after
+
+    outside = keep(spark.range(3))
+    with released_after():
+        inside = keep(spark.range(5))
+        assert inside.count() == 5 and inside.is_cached
+    assert not inside.is_cached
+    assert outside.is_cached
+    outside.unpersist()
