@@ -8,7 +8,7 @@ kept because they disagree on lines such as ``2026-02-22,2026-02-23``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacfreq.functions.manifest import first_cell, manifest_cells
@@ -63,15 +63,19 @@ def every_cell_pairs(lines: DataFrame) -> DataFrame:
     return every_cell(lines).distinct()
 
 
-def manifest_union(manifests: dict[str, DataFrame]) -> DataFrame:
+def manifest_union(manifests: dict[str, DataFrame], spark: SparkSession | None = None) -> DataFrame:
     """Stack per-type manifests of lines (``line_id``, ``line``) into one
-    table of lines tagged with their type. Types without a manifest add nothing."""
+    table of lines tagged with their type. Types without a manifest add
+    nothing; with none at all the result is an empty table of lines (which
+    needs ``spark``), so a run finds nothing to do instead of failing."""
     frames = [
         frame.select("line_id", F.lit(event_type).alias(EVENT_TYPE), "line")
         for event_type, frame in manifests.items()
     ]
     if not frames:
-        raise ValueError("no manifest to stack")
+        if spark is None:
+            raise ValueError("no manifest to stack and no session to make an empty one")
+        return spark.createDataFrame([], "line_id bigint, event_type string, line string")
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

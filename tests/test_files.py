@@ -204,3 +204,13 @@ def test_store_without_earlier_records(spark, sf0001, tmp_path):
     later = sorted(tuple(r) for r in counts.enrich_incremental(spark, folder).collect())
     assert first == later and first
     assert quality.history_partition_inventory(spark, folder).count() == 0
+
+
+def test_manifest_union_of_nothing_is_empty(spark):
+    from tacfreq.operators.manifest import listed_pairs, manifest_union
+
+    lines = manifest_union({}, spark)
+    assert lines.columns == ["line_id", "event_type", "line"] and lines.count() == 0
+    assert listed_pairs(lines).count() == 0
+    with pytest.raises(ValueError):
+        manifest_union({})
