@@ -1,0 +1 @@
+"""Writers of enriched records as partitioned Parquet."""
