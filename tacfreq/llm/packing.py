@@ -17,6 +17,9 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,9 @@ END_ID = 1
 RANK_GROUPS = 64
 
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+
+MARKS = punctuation.encode()
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -41,6 +46,14 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def byte_letters() -> dict[int, int]:
+    """The letters that byte-level tokenizers write for bytes: printable ones
+    for themselves, the others for 256 and up, in order."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + n for n, byte in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str):
     """A function from a text's bytes to its ids (little-endian unsigned 32-bit
@@ -50,19 +63,29 @@ def word_encoder(path: str):
 
     tokenizer = Tokenizer.from_file(path)
     normal, split, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+    shown = byte_letters()
     known: dict[bytes, bytes] = {}
 
+    def parts(word: str) -> list[str]:
+        """What the tokenizer hands to its model. A small-letter word in normal
+        form is one part, which spares the general way."""
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            return [word.encode().decode("latin-1").translate(shown)]
+        return [part for part, _ in split.pre_tokenize_str(normal.normalize_str(word))]
+
     def ids_of(word: bytes) -> bytes:
-        parts = split.pre_tokenize_str(normal.normalize_str(word.decode()))
-        return np.array([token.id for part, _ in parts for token in model.tokenize(part)], "<u4").tobytes()
+        core = word.rstrip(MARKS)
+        if core and len(core) < len(word) and core.decode()[-1].isalpha():  # marks never join a letter before them
+            return b"".join(known.get(part) or ids_of(part) for part in (core, word[len(core) :]))
+        ids = [token.id for part in parts(word.decode()) for token in model.tokenize(part)]
+        found = known[word] = pack(f"<{len(ids)}I", *ids)
+        return found
 
     def encode(text: bytes) -> bytes:
         words = text.lower().split()  # of bytes: only A-Z change, only ASCII white space splits
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
         for word in set(words).difference(known):
-            if len(known) >= REMEMBERED_WORDS:
-                known.clear()
-                known.update((w, ids_of(w)) for w in set(words))
-                break
             known[word] = ids_of(word)
         return b"".join(map(known.__getitem__, words))
 
@@ -136,7 +159,7 @@ def best_fit(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tu
     return plan
 
 
-def pack(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def packed(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every row of ``pieces`` (with a ``length`` from 1 to ``capacity``)
     a ``sequence_id`` and its ``offset`` there; ``order`` names the columns
     that tell rows of one length apart. The rows are read twice, so pass a

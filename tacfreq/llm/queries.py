@@ -44,7 +44,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document, or piece of a long one, lies in the sequences."""
     pieces = stored(packing.token_pieces(_table(spark, folder, "documents")), "pieces")
-    return packing.pack(pieces, ["doc_id", "piece"])
+    return packing.packed(pieces, ["doc_id", "piece"])
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
