@@ -40,7 +40,7 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of all documents with their places in the sequences."""
-    return packing.pack(stored(packing.token_pieces(docs, keep_ids=True), "pieces"), ["doc_id", "piece"])
+    return packing.packed(stored(packing.token_pieces(docs, keep_ids=True), "pieces"), ["doc_id", "piece"])
 
 
 STAGES = [
