@@ -35,7 +35,7 @@ END_ID = 1
 RANK_GROUPS = 64
 
 # Words whose ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 MARKS = punctuation.encode()
 
