@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tacfreq.jobs.inputs import StoreInputs
 from tacfreq.plans import m2m
+from tacfreq.storage import stored
 
 
 def m2m_device_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,5 +15,5 @@ def m2m_device_classifier(spark: SparkSession, folder: str) -> DataFrame:
     predicted one."""
     s = StoreInputs(spark, folder)
     records = s.stage.unionByName(s.history.drop("stored_tac_frequency"), allowMissingColumns=True)
-    features = m2m.device_features(records).persist()
+    features = stored(m2m.device_features(records), "device-features")
     return m2m.score(m2m.train(features), features)

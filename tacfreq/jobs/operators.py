@@ -22,6 +22,7 @@ from tacfreq.operators.records import record_projection as project_record
 from tacfreq.operators.records import rename_columns as rename
 from tacfreq.operators.scope import filter_event_date as of_date
 from tacfreq.operators.scope import known_tac
+from tacfreq.operators.sizing import materialize_for_join
 from tacfreq.plans.enrich import counted_rows
 from tacfreq.schema import (
     CALL_DATE,
@@ -34,9 +35,7 @@ from tacfreq.schema import (
     STORED_FREQUENCY,
     TAC,
 )
-from tacfreq.sources.files import read_optional
-from tacfreq.sources.tables import tag_event_type as with_type
-from tacfreq.sources.tables import text_keys, union_by_name
+from tacfreq.sources.tables import read_stage, union_by_name
 
 _KNOWN_TYPES = ", ".join(f"'{t}'" for t in EVENT_TYPES)
 
@@ -58,13 +57,8 @@ HISTORY_SCAN_SQL = STORE_CTES + "SELECT * FROM history"
 
 
 def _read_stage_with(spark: SparkSession, folder: str, tolerant: bool) -> DataFrame:
-    s = StoreInputs(spark, folder)
-    frames = []
-    for event_type, path in s.store.stage.items():
-        frame = read_optional(spark, path, None, tolerant)
-        if frame is not None:
-            frames.append(with_type(text_keys(frame), event_type))
-    return union_by_name(frames).select(EVENT_TYPE, *RECORD_COLUMNS)
+    store = StoreInputs(spark, folder).store
+    return read_stage(spark, store, tolerant).select(EVENT_TYPE, *RECORD_COLUMNS)
 
 
 def optional_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +114,7 @@ def drop_join_keys(spark: SparkSession, folder: str) -> DataFrame:
     s = StoreInputs(spark, folder)
     freq = tac_frequency(counted_rows(s.scope, s.stage, s.history))
     rows = s.scope.restrict(key_projection(s.stage))
-    joined = rows.join(freq, on=list(FREQUENCY_KEY), how="left")
+    joined = rows.join(materialize_for_join(freq), on=list(FREQUENCY_KEY), how="left")
     return joined.select(*FREQUENCY_KEY, "imei_hash", FREQUENCY)
 
 
@@ -228,7 +222,7 @@ def _one_day(stage: DataFrame, history: DataFrame, event_type: str, day: str | N
     earlier = known_tac(_day_keys(history, event_type, day))
     devices = earlier.select(TAC, "imei_hash").unionByName(staged.select(TAC, "imei_hash"))
     freq = tac_frequency(devices, keys=(TAC,))
-    joined = staged.join(freq, on=[TAC], how="left")
+    joined = staged.join(materialize_for_join(freq), on=[TAC], how="left")
     return joined.select(*FREQUENCY_KEY, "imei_hash", FREQUENCY)
 
 

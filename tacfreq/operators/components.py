@@ -5,20 +5,20 @@ Components in MapReduce and Beyond", SoCC 2014) turn every component into a
 star around its least node in O(log^2 n) rounds. Each round is a few
 aggregations and joins over the edges, never a per-node collection, so a
 component holding a third of all nodes is still spread over many tasks: the
-minimum per node is a partial aggregation and adaptive execution splits the
-skewed join partition of a hub node. Each round is written as a table to the
+minimum per node is a partial aggregation, stored before it is joined, so that
+adaptive execution can split the partition of a hub node. Each round is written as a table to the
 shared checkpoint folder and read back, which cuts the lineage, survives a lost
 executor and gives the next round exact sizes to plan with.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tacfreq.storage import new_work_folder
-
-MAX_ROUNDS = 100
+from tacfreq.storage import new_work_folder, stored
 
 
 def _normalized(edges: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("small").alias("node"), F.col("big").alias("nbr"))
     )
     least = directed.groupBy("node").agg(F.min("nbr").alias("m"))
-    least = least.select("node", F.least(F.col("node"), F.col("m")).alias("m"))
+    least = stored(least.select("node", F.least(F.col("node"), F.col("m")).alias("m")), "least-neighbours")
     larger = directed.where(F.col("nbr") > F.col("node"))
     return _normalized(
         larger.join(least, on="node").select(F.col("nbr").alias("src"), F.col("m").alias("dst"))
@@ -47,7 +47,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("big").agg(F.min("small").alias("m"))
+    least = stored(edges.groupBy("big").agg(F.min("small").alias("m")), "least-neighbours")
     joined = edges.join(least, on="big")
     spokes = joined.select(F.col("small").alias("src"), F.col("m").alias("dst"))
     hubs = least.select(F.col("big").alias("src"), F.col("m").alias("dst"))
@@ -71,23 +71,17 @@ def _kept(edges: DataFrame, folder: str, round_no: int) -> DataFrame:
     return edges.sparkSession.read.parquet(path)
 
 
-def connected_components(
-    edges: DataFrame, work_folder: str | None = None, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """Map every node of ``edges`` (string columns ``src``, ``dst``) to the
-    least node of its component: columns ``node``, ``component``.
+def connected_components(edges: DataFrame, work_folder: str | None = None) -> DataFrame:
+    """Map every node of ``edges`` (columns ``src``, ``dst``) to the least node of its component: columns ``node``, ``component``.
 
     Rounds are kept under ``work_folder``, a fresh folder on shared storage
     (by default a new one under the session's checkpoint folder).
     """
     folder = work_folder or new_work_folder(edges.sparkSession, "components")
     current = _kept(_normalized(edges), folder, 0)
-    for round_no in range(1, max_rounds + 1):
-        if _is_star_forest(current):
-            break
-        current = _kept(_small_star(_large_star(current)), folder, round_no)
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    rounds = count(1)
+    while not _is_star_forest(current):
+        current = _kept(_small_star(_large_star(current)), folder, next(rounds))
     members = current.select(F.col("big").alias("node"), F.col("small").alias("component"))
     roots = current.select(F.col("small").alias("node"), F.col("small").alias("component"))
     return members.unionByName(roots).distinct()

@@ -55,8 +55,8 @@ def attach_frequency(records: DataFrame, frequencies: DataFrame, keys: Keys = FR
 
     The frequency table is aggregated, hence far smaller than the records. It is
     computed once and broadcast when a count shows it small, so the wide records
-    are never shuffled; otherwise a shuffle join runs and adaptive execution
-    splits the partition of a popular model.
+    are never shuffled; otherwise it is stored and joined by shuffle, where
+    adaptive execution splits the partition of a popular model.
     """
     side = materialize_for_join(frequencies.select(*keys, FREQUENCY))
     joined = records.join(side, on=list(keys), how="left")

@@ -49,9 +49,10 @@ def every_cell(lines: DataFrame) -> DataFrame:
 
 def listed_pairs(lines: DataFrame) -> DataFrame:
     """The distinct (event_type, event_date) pairs a run processes, by the
-    first-cell reading: first cells, NULL dates left out."""
+    first-cell reading: first cells of the lines that are not blank, NULL dates
+    left out."""
     return (
-        first_cells(lines)
+        first_cells(lines.where(F.trim("line") != ""))
         .where(F.col(EVENT_DATE).isNotNull())
         .select(EVENT_TYPE, EVENT_DATE)
         .distinct()

@@ -20,6 +20,17 @@ def as_scope(pairs: DataFrame) -> DataFrame:
 LITERAL_FILTER_LIMIT = 10_000
 
 
+def date_limits(dates: DataFrame) -> Column:
+    """A filter on the call date that reaches the scans and partition folders:
+    the call dates of a table, or their range when there are too many to name."""
+    found = dates.select(CALL_DATE).where(F.col(CALL_DATE).isNotNull()).distinct()
+    named = [row[0] for row in found.limit(LITERAL_FILTER_LIMIT + 1).collect()]
+    if len(named) <= LITERAL_FILTER_LIMIT:
+        return F.col(CALL_DATE).isin(named)
+    low, high = found.agg(F.min(CALL_DATE), F.max(CALL_DATE)).first()
+    return F.col(CALL_DATE).between(low, high)
+
+
 def _pair(event_type: Column, call_date: Column) -> Column:
     return F.struct(event_type.alias(EVENT_TYPE), call_date.alias(CALL_DATE))
 
@@ -33,7 +44,8 @@ class ListedScope:
     inside generated code, plus ``IN`` filters on type and date alone that
     Parquet uses to skip row groups and a partitioned store uses to skip
     directories. A larger manifest is counted and joined: broadcast into a
-    semi-join when within the broadcast limit, otherwise a shuffle join.
+    semi-join when within the broadcast limit, otherwise a shuffle join. Its
+    dates still limit what is scanned.
     Either way records are filtered where they are read.
     """
 
@@ -43,7 +55,9 @@ class ListedScope:
         head = kept.limit(LITERAL_FILTER_LIMIT + 1).collect()
         count = len(head) if len(head) <= LITERAL_FILTER_LIMIT else kept.count()
         self.frame = F.broadcast(kept) if count <= sizing.BROADCAST_ROW_LIMIT else kept
-        self.listed = None
+        self.listed = self.dates = None
+        if count > LITERAL_FILTER_LIMIT:
+            self.dates = date_limits(kept)
         if count <= LITERAL_FILTER_LIMIT:
             listed = sorted({(row[EVENT_TYPE], row[CALL_DATE]) for row in head})
             types = sorted({t for t, _ in listed})
@@ -61,7 +75,7 @@ class ListedScope:
         """
         if self.listed is not None:
             return records.where(self.listed)
-        kept = records.join(self.frame, on=[EVENT_TYPE, CALL_DATE], how="left_semi")
+        kept = records.where(self.dates).join(self.frame, on=[EVENT_TYPE, CALL_DATE], how="left_semi")
         return kept.select(*records.columns)
 
     def flag(self, records: DataFrame, name: str = "listed") -> DataFrame:

@@ -1,8 +1,10 @@
 """Join-side sizing: broadcast a side only after counting it.
 
 A broadcast copies a whole table to every executor, so a side is broadcast only
-when a count proves it small. Beyond the limit the join stays a shuffle join,
-where adaptive execution splits skewed partitions of the large side.
+when a count proves it small. Beyond the limit the side is stored and read back,
+and the join is a shuffle join of two scans. Only such a join has its skewed
+partitions split by adaptive execution: a side that comes straight from an
+aggregation is already dealt out by its key and fixes the partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tacfreq.storage import stored
+
 # Most rows a join side may hold to be broadcast. Frequency and manifest rows
 # are a few short strings and a number, so this stays near 50 MB.
 BROADCAST_ROW_LIMIT = 500_000
@@ -65,6 +69,7 @@ def fits_broadcast(rows: int, limit: int | None = None) -> bool:
 
 def materialize_for_join(frame: DataFrame, limit: int | None = None) -> DataFrame:
     """Compute an aggregated join side once, then broadcast it when it has at
-    most ``limit`` rows (default ``BROADCAST_ROW_LIMIT``)."""
+    most ``limit`` rows (default ``BROADCAST_ROW_LIMIT``); otherwise store it,
+    so that a hot key of the other side can be split."""
     kept, rows = counted(frame)
-    return F.broadcast(kept) if fits_broadcast(rows, limit) else kept
+    return F.broadcast(kept) if fits_broadcast(rows, limit) else stored(kept, "join-side")

@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tacfreq.operators.manifest import listed_pairs
-from tacfreq.operators.sizing import BROADCAST_ROW_LIMIT, released_after
-from tacfreq.plans.enrich import INCREMENTAL, enrich
+from tacfreq.operators.scope import date_limits
+from tacfreq.operators.sizing import released_after
+from tacfreq.plans.enrich import INCREMENTAL, RESTATE, enrich
 from tacfreq.plans.quality import listed_partitions_plan
-from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, EVENT_TYPES, HISTORY_TYPE_COLUMN
+from tacfreq.schema import (
+    CALL_DATE,
+    EVENT_DATE,
+    EVENT_TYPE,
+    EVENT_TYPES,
+    FREQUENCY,
+    HISTORY_TYPE_COLUMN,
+    RECORD_COLUMNS,
+    SCOPE,
+)
 from tacfreq.sinks.parquet import check_disjoint, partition_replace, partitioned_write
 from tacfreq.sources.files import (
     read_history_files,
@@ -26,6 +36,7 @@ from tacfreq.sources.files import (
     read_optional,
     read_stage_files,
 )
+from tacfreq.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -64,19 +75,14 @@ def partitions_to_clear(
     spark: SparkSession, plan: DataFrame, output: str, schema: StructType,
     type_dir: str = HISTORY_TYPE_COLUMN,
 ) -> list[tuple[str, str]]:
-    """Listed partitions of active types that get no rows now but exist in
-    the output. Bounded by the manifest; the count is checked first."""
+    """Listed partitions of active types that get no rows now but have some in
+    the output. Only the folders of these partitions are read."""
     existing = read_output(spark, output, schema, type_dir)
     if existing is None:
         return []
-    stale = (
-        plan.where(F.col("action") == "clear")
-        .select(EVENT_TYPE, F.col(EVENT_DATE).alias(CALL_DATE))
-        .join(existing.select(EVENT_TYPE, CALL_DATE).distinct(), on=[EVENT_TYPE, CALL_DATE], how="left_semi")
-    )
-    if stale.count() > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many partitions to clear; check the manifest")
-    return [(r[0], r[1]) for r in stale.collect()]
+    emptied = plan.where(F.col("action") == "clear").select(EVENT_TYPE, F.col(EVENT_DATE).alias(CALL_DATE))
+    held = existing.where(date_limits(emptied)).select(EVENT_TYPE, CALL_DATE).distinct()
+    return [(r[0], r[1]) for r in held.join(emptied, on=[EVENT_TYPE, CALL_DATE], how="left_semi").collect()]
 
 
 def enrich_batch(
@@ -89,8 +95,10 @@ def enrich_batch(
     sink: str = REPLACE,
     input_paths: list[str] = (),
     type_dir: str = HISTORY_TYPE_COLUMN,
+    record_only: bool = False,
 ) -> BatchRun:
-    """Enrich and write; return what the run did.
+    """Enrich and write; return what the run did. With ``record_only`` the
+    output holds no columns but those of the record and the frequency.
 
     ``sink`` is ``replace`` (only touched partitions change, listed ones left
     without rows are cleared) or ``overwrite`` (the output is replaced).
@@ -99,12 +107,18 @@ def enrich_batch(
         raise ValueError(f"unknown sink {sink!r}")
     check_disjoint(output, list(input_paths))
     pairs = listed_pairs(lines)
-    plan = listed_partitions_plan(pairs, stage).persist()
+    emitted = None
+    if mode == RESTATE and history is not None:
+        emitted = stage.select(*SCOPE).unionByName(history.select(*SCOPE))
+    plan = stored(listed_partitions_plan(pairs, stage, emitted), "partitions-plan")
     if plan.where(F.col("action") != "skip").isEmpty():
         log.warning("no listed type has staged records; nothing written")
         return BatchRun(plan, None)
     with released_after():
         enriched = enrich(stage, history, pairs, mode)
+        if record_only:
+            record = [c for c in RECORD_COLUMNS if c in enriched.columns]
+            enriched = enriched.select(EVENT_TYPE, *record, FREQUENCY)
         if sink == OVERWRITE:
             partitioned_write(enriched, output, type_dir)
         else:
@@ -123,6 +137,7 @@ def enrich_batch_files(
     sink: str = REPLACE,
     tolerant: bool = False,
     type_dir: str = HISTORY_TYPE_COLUMN,
+    record_only: bool = False,
 ) -> BatchRun:
     """The batch job on a store laid out as files: stage in
     ``<stage_prefix>.<type>/``, history under ``<history_root>/`` partitioned by
@@ -133,5 +148,5 @@ def enrich_batch_files(
     history = read_history_files(
         spark, history_root, listed_pairs(lines), type_column=type_dir, tolerant=tolerant
     )
-    inputs = [f"{stage_prefix}.{t}" for t in EVENT_TYPES] + [history_root]
-    return enrich_batch(spark, stage, history, lines, output, mode, sink, inputs, type_dir)
+    inputs = [f"{stage_prefix}.{t}" for t in EVENT_TYPES] + [f"{dates_prefix}.{t}" for t in EVENT_TYPES]
+    return enrich_batch(spark, stage, history, lines, output, mode, sink, [*inputs, history_root], type_dir, record_only)

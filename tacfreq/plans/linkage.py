@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tacfreq.operators.components import connected_components
+from tacfreq.operators.sizing import materialize_for_join
 from tacfreq.schema import DEVICE, SIM
 
 # Node labels: devices sort before SIMs, so every component's least node is
@@ -42,7 +43,7 @@ def device_sim_components(frames: list[DataFrame]) -> DataFrame:
         F.sum(F.col("is_device").cast("bigint")).alias("devices"),
         F.sum((~F.col("is_device")).cast("bigint")).alias("sims"),
     )
-    devices = nodes.where(F.col("is_device")).join(sizes, on="component")
+    devices = nodes.where(F.col("is_device")).join(materialize_for_join(sizes), on="component")
     return devices.select(
         _strip("node").alias(DEVICE),
         _strip("component").alias("component_id"),

@@ -14,7 +14,7 @@ from tacfreq.functions.counting import distinct_count
 from tacfreq.functions.dates import iso_date, is_iso_date
 from tacfreq.functions.validity import is_device_hash, is_tac
 from tacfreq.operators.manifest import all_cells, every_cell_pairs, listed_pairs
-from tacfreq.operators.scope import ListedScope, known_tac, present_types
+from tacfreq.operators.scope import ListedScope, date_limits, known_tac, present_types
 from tacfreq.operators.sizing import counted, fits_broadcast, materialize_for_join
 from tacfreq.schema import (
     CALL_DATE,
@@ -64,6 +64,7 @@ def stage_history_copies(stage: DataFrame, history: DataFrame) -> DataFrame:
     # then filter the stage by the ids that matched, and group only those.
     # With many staged ids, they are first met with the store's ids on two
     # narrow columns; the ids both hold are few, as copies are rare.
+    history = history.where(date_limits(stage) | F.col(CALL_DATE).isNull())
     stage_ids, rows = counted(stage.select(EVENT_TYPE, "id").distinct())
     if fits_broadcast(rows):
         held_ids = F.broadcast(stage_ids)
@@ -90,7 +91,8 @@ def late_stage_dates(scope: ListedScope, stage: DataFrame, history: DataFrame) -
         dated = frame.select(*SCOPE).where(F.col(CALL_DATE).isNotNull())
         return dated.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias(name))
 
-    both = per_scope(stage, "stage_rows").join(per_scope(history, "history_rows"), on=list(SCOPE))
+    earlier = history.where(date_limits(stage))
+    both = per_scope(stage, "stage_rows").join(per_scope(earlier, "history_rows"), on=list(SCOPE))
     return scope.flag(both).select(*SCOPE, "stage_rows", "history_rows", "listed")
 
 
@@ -118,14 +120,15 @@ def unlisted_stage_dates(scope: ListedScope, stage: DataFrame) -> DataFrame:
     return per_scope.join(scope.frame, on=list(SCOPE), how="left_anti")
 
 
-def listed_partitions_plan(pairs: DataFrame, stage: DataFrame) -> DataFrame:
+def listed_partitions_plan(pairs: DataFrame, stage: DataFrame, emitted: DataFrame | None = None) -> DataFrame:
     """What a run does with each listed output partition.
 
-    ``skip`` when the type has no staged record at all, ``write`` when staged
-    records are on the pair (``rows`` of them), else ``clear``.
+    ``skip`` when the type has no staged record at all, ``write`` when records
+    that the run emits are on the pair (``rows`` of them), else ``clear``. By
+    default a run emits the staged records.
     """
     on_pair = (
-        stage.select(*SCOPE)
+        (stage if emitted is None else emitted).select(*SCOPE)
         .groupBy(*SCOPE)
         .agg(F.count(F.lit(1)).alias("stage_rows"))
         .withColumnRenamed(CALL_DATE, EVENT_DATE)
@@ -229,7 +232,8 @@ def manifest_issues(lines: DataFrame, stage: DataFrame, history: DataFrame) -> D
     ``repeated`` (same type and value earlier in the manifest), ``no_records``
     (no staged or earlier record of the type on that date), else ``ok``."""
     cells = all_cells(lines)
-    dated = [f.select(*SCOPE).where(F.col(CALL_DATE).isNotNull()).distinct() for f in (stage, history)]
+    named = date_limits(cells.select(F.col("value").alias(CALL_DATE)))
+    dated = [f.where(named).select(*SCOPE).where(F.col(CALL_DATE).isNotNull()).distinct() for f in (stage, history)]
     with_records = (
         dated[0].unionByName(dated[1]).distinct()
         .select(EVENT_TYPE, F.col(CALL_DATE).alias("value"), F.lit(True).alias("has_records"))

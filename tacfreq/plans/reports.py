@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tacfreq.functions.counting import distinct_count
 from tacfreq.functions.dates import iso_date
 from tacfreq.operators.frequency import tac_frequency
-from tacfreq.operators.scope import ListedScope, known_tac
+from tacfreq.operators.scope import ListedScope, date_limits, known_tac
 from tacfreq.operators.sizing import materialize_for_join
 from tacfreq.plans.enrich import counted_rows
 from tacfreq.schema import (
@@ -126,8 +126,9 @@ def rolling_frequency(
             F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day"))).alias("day"),
         )
     )
+    in_reach = date_limits(windows.select(F.date_format("day", "yyyy-MM-dd").alias(CALL_DATE)))
     rows = [
-        known_tac(f.select(EVENT_TYPE, TAC, iso_date(F.col(CALL_DATE)).alias("day"), DEVICE))
+        known_tac(f.where(in_reach).select(EVENT_TYPE, TAC, iso_date(F.col(CALL_DATE)).alias("day"), DEVICE))
         for f in (stage, history)
     ]
     in_windows = rows[0].unionByName(rows[1]).join(

@@ -18,47 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tacfreq.operators.sizing import BROADCAST_ROW_LIMIT
-from tacfreq.schema import CALL_DATE, EVENT_DATE, EVENT_TYPE, EVENT_TYPES, HISTORY_TYPE_COLUMN
+from tacfreq.operators.scope import as_scope, date_limits
+from tacfreq.schema import CALL_DATE, EVENT_TYPE, EVENT_TYPES, HISTORY_TYPE_COLUMN
+from tacfreq.sources.optional import NO_DATA_CONDITIONS, empty_records, read_optional
 from tacfreq.sources.tables import history_records, tag_event_type, text_keys, union_by_name
 
 log = logging.getLogger(__name__)
 
-# Errors that mean "no data here" rather than "cannot read".
-NO_DATA_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def _reader(spark: SparkSession, schema: StructType | None, tolerant: bool):
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if tolerant:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    return reader
-
-
-def read_optional(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    tolerant: bool = False,
-    **options: str,
-) -> DataFrame | None:
-    """Parquet at ``path``; for a missing path or one without data files, an
-    empty table of ``schema``, or None when no schema is given.
-
-    With ``tolerant`` unreadable files are skipped; that can lower counts
-    unnoticed, so it is off by default.
-    """
-    try:
-        return _reader(spark, schema, tolerant).options(**options).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in NO_DATA_CONDITIONS:
-            raise
-        log.warning("no data at %s; reading it as empty", path)
-        return None if schema is None else spark.createDataFrame([], schema)
-
-
 def stage_path(prefix: str, event_type: str) -> str:
     """Location of one type's staged records."""
     return f"{prefix}.{event_type}"
@@ -73,8 +39,7 @@ def read_stage_files(
 ) -> DataFrame:
     """Staged records of the given types, each tagged with its type.
 
-    A type without data adds no rows. Without a ``schema``, at least one type
-    must have data, since its files give the schema.
+    A type without data adds no rows, and without any data the table is empty.
     """
     frames = []
     for event_type in event_types:
@@ -82,7 +47,7 @@ def read_stage_files(
         if frame is not None:
             frames.append(tag_event_type(text_keys(frame), event_type))
     if not frames:
-        raise ValueError(f"no staged data under {prefix}.* and no schema to read it as empty")
+        return tag_event_type(empty_records(spark), "")
     return union_by_name(frames)
 
 
@@ -109,10 +74,8 @@ def read_history_files(
     """Earlier records under ``root``, aligned to the stage layout, or None
     when there are none and no schema is given.
 
-    With ``pairs`` (listed event_type, event_date) the read is pruned to the
-    partitions of the listed types and dates; the exact pairs are applied by
-    the caller's semi-join. The literal filter is built only when a count
-    shows the manifest small; otherwise all partitions are listed.
+    With ``pairs`` (listed event_type, event_date) only the partitions of
+    listed dates are read; the exact pairs are applied by the caller.
     """
     partition_columns = (type_column, CALL_DATE)
     if schema is None:
@@ -123,11 +86,8 @@ def read_history_files(
     raw = read_optional(
         spark, root, _text_partitions(schema, partition_columns), tolerant, basePath=root
     )
-    if pairs is not None and pairs.count() <= BROADCAST_ROW_LIMIT:
-        types = [r[0] for r in pairs.select(EVENT_TYPE).distinct().collect()]
-        dates = [r[0] for r in pairs.select(EVENT_DATE).distinct().collect()]
-        raw = raw.where(F.col(type_column).isin(types) & F.col(CALL_DATE).isin(dates))
-    return history_records(raw, type_column)
+    records = history_records(raw, type_column)
+    return records if pairs is None else records.where(date_limits(as_scope(pairs)))
 
 
 def read_manifest_files(

@@ -28,6 +28,7 @@ from tacfreq.schema import (
     STORED_FREQUENCY,
     TAC,
 )
+from tacfreq.sources.optional import empty_records, read_optional
 
 # Columns compared as text by the jobs, whatever type a store keeps them in.
 TEXT_KEYS = (CALL_DATE, TAC, DEVICE, SIM)
@@ -67,12 +68,20 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def read_stage(spark: SparkSession, store: CallStore) -> DataFrame:
-    """All staged records of all types, with ``event_type`` taken from the table."""
-    frames = [
-        tag_event_type(text_keys(spark.read.parquet(path)), event_type)
-        for event_type, path in store.stage.items()
-    ]
+def read_stage(spark: SparkSession, store: CallStore, tolerant: bool = False) -> DataFrame:
+    """All staged records of all types, with ``event_type`` taken from the table.
+
+    A type without a table adds no rows; without any, the result is empty and
+    typed like the earlier records.
+    """
+    frames = []
+    for event_type, path in store.stage.items():
+        frame = read_optional(spark, path, tolerant=tolerant)
+        if frame is not None:
+            frames.append(tag_event_type(text_keys(frame), event_type))
+    if not frames:
+        history = read_optional(spark, store.history) if store.history else None
+        frames.append(tag_event_type(text_keys(empty_records(spark, history.schema if history else None)), ""))
     return union_by_name(frames)
 
 

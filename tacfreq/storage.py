@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,3 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written to the shared folder and read back: computed once,
+    safe from lost executors, and a plain scan for what follows."""
+    path = new_work_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Running device frequencies as staged records stream in.
 
-Earlier records on listed pairs are a fixed base. Each micro-batch keeps the
+Earlier records on listed pairs, as they are when the stream first starts, are a
+fixed base. Each micro-batch keeps the
 streamed records on listed pairs, drops devices the base already has for the
 key, drops devices already streamed (Spark keeps them in the state store, for
 every date, so late records of any date count correctly) and counts the new
@@ -24,6 +25,7 @@ from tacfreq.operators.frequency import tac_frequency
 from tacfreq.operators import sizing
 from tacfreq.operators.scope import ListedScope
 from tacfreq.schema import CALL_DATE, DEVICE, EVENT_TYPE, FREQUENCY, FREQUENCY_KEY, TAC
+from tacfreq.sources.optional import read_optional
 from tacfreq.streaming.sources import with_trigger
 from tacfreq.streaming.state import compact, current_state
 
@@ -49,13 +51,31 @@ def _base_devices(scope: ListedScope, history: DataFrame) -> DataFrame:
     return scope.restrict(history.select(*DEVICE_KEY)).distinct()
 
 
-def _prepared_base(scope: ListedScope, history: DataFrame) -> DataFrame:
+def _fixed(frame: DataFrame, path: str) -> DataFrame:
+    """The frame as it was when ``path`` was first written. Records that have
+    since moved from the stream to the earlier records, or dates listed since,
+    must not change what the stream counts against."""
+    found = read_optional(frame.sparkSession, f"{path}/rows")
+    if found is None:
+        frame.write.parquet(f"{path}/rows")
+        found = frame.sparkSession.read.parquet(f"{path}/rows")
+    return found
+
+
+def _fixed_base(history: DataFrame, pairs: DataFrame, output: str) -> tuple[ListedScope, DataFrame]:
+    """The listed pairs and the base devices of the stream that writes to
+    ``output``, kept beside it from its first start on."""
+    scope = ListedScope(_fixed(pairs, f"{output.rstrip('/')}-listed"))
+    return scope, _fixed(_base_devices(scope, history), f"{output.rstrip('/')}-base")
+
+
+def _prepared_base(devices: DataFrame) -> DataFrame:
     """The base devices as match keys, computed once.
 
     Broadcast when a count shows them small; otherwise hash-partitioned on the
     match key and kept, so each micro-batch shuffles only its own records.
     """
-    keys = _with_match_key(_base_devices(scope, history)).select(*MATCH_KEY)
+    keys = _with_match_key(devices).select(*MATCH_KEY)
     kept = keys.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.count() <= sizing.BROADCAST_ROW_LIMIT:
         return F.broadcast(kept)
@@ -89,8 +109,8 @@ def start_frequency_stream(
     query processes what has landed and stops; otherwise it keeps running,
     every ``interval`` (such as ``"5 minutes"``) when one is given.
     """
-    scope = ListedScope(pairs)
-    base = _prepared_base(scope, history)
+    scope, devices = _fixed_base(history, pairs, output)
+    base = _prepared_base(devices)
     scoped = _with_match_key(scope.restrict(stream.select(*DEVICE_KEY)))
     unseen = scoped.join(base, on=list(MATCH_KEY), how="left_anti").select(*DEVICE_KEY)
     new = unseen.dropDuplicates(list(DEVICE_KEY))
@@ -118,8 +138,7 @@ def current_frequencies(
     spark: SparkSession, history: DataFrame, pairs: DataFrame, output: str
 ) -> DataFrame:
     """Frequency per key so far: base devices plus streamed new devices."""
-    scope = ListedScope(pairs)
-    base = tac_frequency(_base_devices(scope, history)).withColumnRenamed(FREQUENCY, "base")
+    base = tac_frequency(_fixed_base(history, pairs, output)[1]).withColumnRenamed(FREQUENCY, "base")
     streamed = streamed_counts(spark, output)
     if streamed is None:
         return base.withColumnRenamed("base", FREQUENCY)

@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tacfreq.operators.manifest import every_cell, first_cells
@@ -170,15 +169,63 @@ def test_record_projection_drops_extra_and_rejects_missing(spark):
         record_projection(full.drop("json_object"))
 
 
-def test_missing_stage_of_all_types_without_schema_fails(spark, tmp_path):
+def test_missing_stage_of_all_types_reads_as_empty(spark, store):
+    stage = read_stage_files(spark, f"{store}/nothing")
+    assert stage.count() == 0 and stage.columns == ["event_type", *RECORD_COLUMNS]
+    out = f"{store}/out-none"
+    run = batch.enrich_batch_files(spark, f"{store}/nothing", f"{store}/history", f"{store}/dates", out)
+    assert run.written is None and not os.path.exists(out)
+
+
+def test_store_without_stage_tables_reads_as_empty(spark, sf0001, tmp_path):
+    import shutil
+
+    from tacfreq.jobs import counts, operators
+    from tacfreq.schema import HISTORY_TABLE, MANIFEST_TABLE
+
+    for name in (HISTORY_TABLE, MANIFEST_TABLE):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    assert operators.optional_scan(spark, str(tmp_path)).count() == 0
+    assert counts.enrich_incremental(spark, str(tmp_path)).count() == 0
+    assert counts.tac_frequency(spark, str(tmp_path)).count() > 0
+
+
+def test_restating_reruns_keep_earlier_records(spark, store):
+    _write_text(f"{store}/dates.{G}", ["2024-01-01", "2024-01-02", "2024-01-03"])
+    earlier = spark.createDataFrame([(102, "d", "T1", 1)], "id bigint, imei_hash string, tac_code string, tac_frequency bigint")
+    earlier.withColumn("imei_hash", F.col("imei_hash").cast("binary")).write.parquet(
+        f"{store}/history/call_event_detail={G}/call_event_date=2024-01-03"
+    )
+    results = []
+    for _ in range(3):
+        batch.enrich_batch(spark, *_inputs(spark, store), f"{store}/out", mode="restate")
+        results.append(_written(spark, f"{store}/out"))
+    assert results[0] == results[1] == results[2]
+    assert (G, "2024-01-03", 102, 1) in results[0] and len(results[0]) == 7
+
+
+def test_output_over_manifests_is_rejected(spark, store):
     with pytest.raises(ValueError):
-        read_stage_files(spark, str(tmp_path / "nothing"))
+        batch.enrich_batch_files(spark, f"{store}/stage", f"{store}/history", f"{store}/dates", f"{store}/dates.{MO}")
+
+
+def test_output_of_record_columns_only(spark, store):
+    stage, history, lines = _inputs(spark, store)
+    run = batch.enrich_batch(spark, stage.withColumn("note", F.lit("x")), history, lines, f"{store}/out", record_only=True)
+    assert "note" not in run.written.columns and run.written.columns[-1] == "tac_frequency"
+
+
+def test_blank_lines_list_no_date(spark):
+    from tacfreq.operators.manifest import listed_pairs
+
+    lines = spark.createDataFrame([(1, G, "  "), (2, G, "2024-01-01")], "line_id bigint, event_type string, line string")
+    assert [tuple(r) for r in listed_pairs(lines).collect()] == [(G, "2024-01-01")]
 
 
 def test_permission_like_errors_are_not_swallowed(spark, tmp_path):
     bad = tmp_path / "file.txt"
     bad.write_text("x")
-    with pytest.raises((AnalysisException, Exception)):
+    with pytest.raises(Exception, match="(?i)parquet|magic"):
         read_optional(spark, str(bad), None).count()
 
 

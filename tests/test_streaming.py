@@ -138,3 +138,19 @@ def test_compaction_keeps_the_state(spark, tmp_path):
     frequencies, late = state()
     assert frequencies == _brute_force(FIRST + SECOND + HISTORY)
     assert late == [(G, date(2024, 1, 1), 3, 4), (G, date(2024, 1, 2), 1, 3)]
+
+
+def test_records_that_join_the_history_count_once_after_a_restart(spark, tmp_path):
+    root = str(tmp_path)
+    record = spark.createDataFrame([], RECORD).schema
+    pairs = spark.createDataFrame(LISTED, "event_type string, event_date string")
+
+    def run(history, listed):
+        earlier = spark.createDataFrame(history, f"event_type string, {RECORD}")
+        stream = read_staged_stream(spark, f"{root}/landing", record)
+        start_frequency_stream(stream, earlier, listed, f"{root}/out", f"{root}/ckpt").awaitTermination()
+        return sorted(map(str, current_frequencies(spark, earlier, listed, f"{root}/out").collect()))
+
+    _land(spark, f"{root}/landing", FIRST)
+    first = run(HISTORY, pairs)
+    assert run([*HISTORY, *FIRST], pairs.limit(1)) == first
