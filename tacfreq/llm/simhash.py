@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tacfreq.llm.tiles import compared, merge, stored, tiled
+from tacfreq.llm.tiles import compared, merge, tiled
 from tacfreq.operators.components import connected_components
+from tacfreq.storage import stored
 
 SHINGLE_WORDS = 4
 RADIUS = 4
