@@ -381,3 +381,27 @@ SELECT event_type, call_event_date,
        CAST(sum(CASE WHEN tac_frequency < 10 THEN records ELSE 0 END) AS BIGINT) AS below_10
 FROM keyed GROUP BY ALL
 """
+
+
+def tac_frequency_first_run_vs_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the device counts of a date's first load lie below those known
+    now, since later runs never revise them."""
+    s = StoreInputs(spark, folder)
+    return reports.first_run_shortfall(s.scope, s.stage, s.history)
+
+
+TAC_FREQUENCY_FIRST_RUN_VS_INCREMENTAL_SQL = STORE_CTES + f"""
+, loaded AS (
+  SELECT r.event_type, r.call_event_date, r.tac_code, r.imei_hash, r.load_date,
+         min(r.load_date) OVER (PARTITION BY r.event_type, r.call_event_date) AS first_load
+  FROM (SELECT event_type, call_event_date, tac_code, imei_hash, load_date FROM stage
+        UNION ALL SELECT event_type, call_event_date, tac_code, imei_hash, load_date FROM history) r
+  JOIN listed l ON l.event_type = r.event_type AND l.event_date = r.call_event_date
+), both_counts AS (
+  SELECT event_type, call_event_date, tac_code,
+         count(DISTINCT coalesce(imei_hash, '')) FILTER (load_date = first_load) AS first_run_frequency,
+         {distinct_sql("imei_hash")} AS incremental_frequency
+  FROM loaded WHERE tac_code IS NOT NULL GROUP BY ALL
+)
+SELECT *, incremental_frequency - first_run_frequency AS added_later FROM both_counts
+"""

@@ -255,3 +255,41 @@ SELECT event_type,
        count(*) AS "rows"
 FROM stage WHERE {ISO_SQL.format(c="call_event_date")} GROUP BY ALL
 """
+
+
+def stale_output_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Partitions of the last run's output that a rerun would clear: listed
+    again, but without staged records."""
+    s = StoreInputs(spark, folder)
+    output = spark.read.parquet(f"{folder.rstrip('/')}/enriched_output.parquet")
+    return quality.stale_output_partitions(s.pairs, s.stage, output)
+
+
+STALE_OUTPUT_PARTITIONS_SQL = STORE_CTES + """
+SELECT o.event_type, o.call_event_date, count(*) AS stale_rows
+FROM enriched_output o JOIN listed l ON l.event_type = o.event_type AND l.event_date = o.call_event_date
+WHERE o.event_type IN (SELECT event_type FROM stage)
+  AND NOT EXISTS (SELECT 1 FROM stage s WHERE s.event_type = o.event_type AND s.call_event_date = o.call_event_date)
+GROUP BY ALL
+"""
+
+
+def network_usage_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage and charges per sending network and load day, to check partners'
+    bills; a record delivered again is charged once."""
+    s = StoreInputs(spark, folder)
+    return quality.network_usage_charges(s.stage, s.history)
+
+
+NETWORK_USAGE_CHARGES_SQL = STORE_CTES + f"""
+, records AS (
+  SELECT DISTINCT event_type, {RECORD_LIST} FROM
+    (SELECT event_type, {RECORD_LIST} FROM stage UNION ALL SELECT event_type, {RECORD_LIST} FROM history)
+)
+SELECT load_date, sender, event_type, tap_currency, count(*) AS records,
+       CAST(sum(total_call_event_duration) AS DECIMAL(38,0)) AS duration,
+       CAST(sum(data_volume_incoming) AS DECIMAL(38,0)) AS data_in,
+       CAST(sum(data_volume_outgoing) AS DECIMAL(38,0)) AS data_out,
+       CAST(sum(total_charge) AS DECIMAL(28,6)) AS charge, CAST(sum(tax_value) AS DECIMAL(28,6)) AS tax
+FROM records GROUP BY ALL
+"""

@@ -270,3 +270,39 @@ def load_delay_profile(stage: DataFrame) -> DataFrame:
     delay = F.datediff(F.col(LOAD_DATE), iso_date(F.col(CALL_DATE)))
     dated = stage.select(EVENT_TYPE, delay.alias("delay_days")).where(F.col("delay_days").isNotNull())
     return dated.groupBy(EVENT_TYPE, "delay_days").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def stale_output_partitions(pairs: DataFrame, stage: DataFrame, output: DataFrame) -> DataFrame:
+    """Listed partitions of an existing output that a run would clear: no staged
+    records remain for them, though their type has some."""
+    plan = listed_partitions_plan(pairs, stage).where(F.col("action") == "clear")
+    cleared = materialize_for_join(plan.select(EVENT_TYPE, F.col(EVENT_DATE).alias(CALL_DATE)))
+    held = output.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("stale_rows"))
+    return held.join(cleared, on=list(SCOPE), how="left_semi").select(*SCOPE, "stale_rows")
+
+
+def network_usage_charges(stage: DataFrame, history: DataFrame) -> DataFrame:
+    """Usage and charges per load day, sending network, type and currency over
+    staged and earlier records, equal records counted once.
+
+    Copies share their id, so only records with a repeated id are compared on
+    all columns; the others are added up as they are.
+    """
+    rows = stage.select(*RECORD_KEY).unionByName(history.select(*RECORD_KEY))
+    by_id = [EVENT_TYPE, "id"]
+    repeated = materialize_for_join(_repeated_ids(rows.where(F.col("id").isNotNull()), tuple(by_id)))
+    suspects = rows.join(repeated, on=by_id, how="left_semi").unionByName(rows.where(F.col("id").isNull()))
+    single = rows.where(F.col("id").isNotNull()).join(repeated, on=by_id, how="left_anti")
+    sums = {
+        "duration": ("total_call_event_duration", "decimal(28,0)"),
+        "data_in": ("data_volume_incoming", "decimal(28,0)"),
+        "data_out": ("data_volume_outgoing", "decimal(28,0)"),
+        "charge": ("total_charge", "decimal(18,6)"),
+        "tax": ("tax_value", "decimal(18,6)"),
+    }
+    keys = [LOAD_DATE, "sender", EVENT_TYPE, "tap_currency"]
+    used = [*keys, *(column for column, _ in sums.values())]
+    once = single.select(*used).unionByName(suspects.select(*RECORD_KEY).distinct().select(*used))
+    return once.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("records"), *[F.sum(F.col(c).cast(kind)).alias(name) for name, (c, kind) in sums.items()]
+    )

@@ -23,10 +23,12 @@ from tacfreq.schema import (
     EVENT_TYPE,
     FREQUENCY,
     FREQUENCY_KEY,
+    LOAD_DATE,
     SCOPE,
     SIM,
     TAC,
 )
+from tacfreq.storage import stored
 
 
 def listed_frequencies(scope: ListedScope, stage: DataFrame, history: DataFrame | None) -> DataFrame:
@@ -256,3 +258,19 @@ def risk_profile(
         F.sum(F.when(F.col(TAC).isNull(), F.col("records")).otherwise(0)).cast("bigint").alias("no_model"),
         *bands,
     )
+
+
+def first_run_shortfall(scope: ListedScope, stage: DataFrame, history: DataFrame) -> DataFrame:
+    """Per model on listed pairs, the devices that the pair's first load held,
+    those known now, and the difference.
+
+    Each device is reduced to its first load before anything is counted.
+    """
+    rows = counted_rows(scope, stage, history, columns=(*FREQUENCY_KEY, DEVICE, LOAD_DATE))
+    devices = stored(rows.groupBy(*FREQUENCY_KEY, DEVICE).agg(F.min(LOAD_DATE).alias("seen")), "first-loads")
+    first = materialize_for_join(devices.groupBy(*SCOPE).agg(F.min("seen").alias("first")))
+    in_first = F.sum((F.col("seen") == F.col("first")).cast("bigint"))
+    counts = known_tac(devices).join(first, on=list(SCOPE)).groupBy(*FREQUENCY_KEY).agg(
+        in_first.alias("first_run_frequency"), F.count(F.lit(1)).alias("incremental_frequency")
+    )
+    return counts.withColumn("added_later", F.col("incremental_frequency") - F.col("first_run_frequency"))

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from tacfreq.schema import HISTORY_TABLE, MANIFEST_TABLE, STAGE_TABLES
 
-STORE_TABLES = (*STAGE_TABLES.values(), HISTORY_TABLE, MANIFEST_TABLE)
+STORE_TABLES = (*STAGE_TABLES.values(), HISTORY_TABLE, MANIFEST_TABLE, "enriched_output")
 
 
 def data_root() -> str:

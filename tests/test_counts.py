@@ -32,6 +32,8 @@ CASES = [
     ("binary_string_scan", counts.binary_string_scan, counts.BINARY_STRING_SCAN_SQL),
     ("key_projection", counts.key_projection, counts.KEY_PROJECTION_SQL),
     ("device_union", counts.device_union, counts.DEVICE_UNION_SQL),
+    ("tac_frequency_first_run_vs_incremental", counts.tac_frequency_first_run_vs_incremental,
+     counts.TAC_FREQUENCY_FIRST_RUN_VS_INCREMENTAL_SQL),
 ]
 
 

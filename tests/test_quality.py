@@ -24,6 +24,8 @@ CASES = [
      quality.HISTORY_PARTITION_INVENTORY_SQL),
     ("stale_frequency_audit", quality.stale_frequency_audit, quality.STALE_FREQUENCY_AUDIT_SQL),
     ("load_delay_profile", quality.load_delay_profile, quality.LOAD_DELAY_PROFILE_SQL),
+    ("stale_output_partitions", quality.stale_output_partitions, quality.STALE_OUTPUT_PARTITIONS_SQL),
+    ("network_usage_charges", quality.network_usage_charges, quality.NETWORK_USAGE_CHARGES_SQL),
 ]
 
 
