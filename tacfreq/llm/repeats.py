@@ -39,13 +39,18 @@ SEGMENT_SUFFIXES = 64
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of ``data`` from ``starts`` by their first ``width``
     bytes: their order, and a class number for each place in it."""
-    order, classes = np.arange(len(starts)), np.zeros(len(starts), np.int32)
+    place, classes = starts.astype(np.int64), np.zeros(len(starts), np.int32)
+    differs = np.zeros(len(starts), bool)
     for column in range(width - 1, -1, -1):
-        transform = data[starts[order] + column]
-        step = np.argsort(transform, kind="stable")
-        order, symbols, before = order[step], transform[step], classes[step]
-        differs = (symbols[1:] != symbols[:-1]) | (before[1:] != before[:-1])
-        np.cumsum(differs, out=classes[1:])
+        transform = data[column:].take(place)
+        step = transform.argsort(kind="stable")
+        place, symbols, before = place.take(step), transform.take(step), classes.take(step)
+        np.not_equal(symbols[1:], symbols[:-1], out=differs[1:])
+        differs[1:] |= before[1:] != before[:-1]
+        np.cumsum(differs, out=classes)
+    number = np.empty(len(data), np.int64)
+    number[starts] = np.arange(len(starts))
+    order = number[place]
     return order, classes
 
 
