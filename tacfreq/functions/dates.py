@@ -19,6 +19,15 @@ def iso_date(text: Column) -> Column:
     return F.when(well_formed, F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def any_date_text(text: Column) -> Column:
+    """The day as ``YYYY-MM-DD`` text, read from ``YYYY-MM-DD``, ``YYYYMMDD`` or
+    ``DD.MM.YYYY`` with or without blanks at the ends; NULL for anything else."""
+    day = F.trim(text)
+    plain = F.regexp_replace(day, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+    dotted = F.regexp_replace(plain, r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
+    return F.when(iso_date(dotted).isNotNull(), dotted)
+
+
 def is_iso_date(text: Column) -> Column:
     """True when the text names a valid day as ``YYYY-MM-DD``, else false."""
     return F.coalesce(iso_date(text).isNotNull(), F.lit(False))

@@ -1,8 +1,8 @@
-"""Jobs that write enriched records and read them back.
+"""Jobs that write records and read them back.
 
 Each writes into a fresh folder under the session's shared checkpoint folder
-and returns the written records, with ``event_type`` restored from the
-directory names.
+and returns the written records or their main columns. The ``*_SQL`` constants
+state the same results in DuckDB SQL over views named after the tables.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tacfreq.jobs.counts import ENRICH_INCREMENTAL_SQL
+from tacfreq.jobs.expected_sql import RECORD_LIST, STORE_CTES, distinct_sql
 from tacfreq.jobs.inputs import StoreInputs
-from tacfreq.plans import batch
+from tacfreq.plans import batch, release, upkeep
 from tacfreq.plans.enrich import INCREMENTAL, RESTATE, enrich, output_columns
 from tacfreq.sinks.parquet import partitioned_write as write_all
-from tacfreq.storage import new_work_folder
+from tacfreq.storage import new_work_folder, stored
 
 
 def _read_back(spark: SparkSession, output: str, like: DataFrame) -> DataFrame:
@@ -62,3 +64,106 @@ def partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     enriched = enrich(s.stage, s.history, s.pairs, RESTATE)
     write_all(enriched, output)
     return _read_back(spark, output, enriched)
+
+
+def legacy_enrich_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The older batch run: every date that any manifest cell names, written
+    with the record columns, the device count and the type alone."""
+    s = StoreInputs(spark, folder)
+    output = new_work_folder(spark, "record-only")
+    run = batch.enrich_batch(spark, s.stage, s.history, s.lines, output, record_only=True, every_cell=True)
+    found = _empty_like(s.stage) if run.written is None else _read_back(spark, output, run.written)
+    return found.select(
+        "id", "call_event_date", "filename", "tac_code", "imei_hash", "load_date", "tac_frequency",
+        F.col("event_type").alias("call_event_detail"),
+    )
+
+
+LEGACY_ENRICH_BATCH_SQL = STORE_CTES + f"""
+, dates AS (SELECT DISTINCT event_type, value AS event_date FROM all_cells WHERE value <> ''),
+known AS (
+  SELECT event_type, call_event_date, tac_code, {distinct_sql("imei_hash")} AS tac_frequency
+  FROM (SELECT event_type, call_event_date, tac_code, imei_hash FROM stage
+        UNION ALL SELECT event_type, call_event_date, tac_code, imei_hash FROM history)
+  GROUP BY ALL
+)
+SELECT s.id, s.call_event_date, s.filename, s.tac_code, s.imei_hash, s.load_date, k.tac_frequency,
+       s.event_type AS call_event_detail
+FROM stage s JOIN dates d ON d.event_type = s.event_type AND d.event_date = s.call_event_date
+LEFT JOIN known k
+  ON k.event_type = s.event_type AND k.call_event_date = s.call_event_date AND k.tac_code = s.tac_code
+"""
+
+
+def anonymised_release(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Staged records on listed dates, ready to pass on: the model is hidden
+    wherever fewer than ``k`` devices share it that day."""
+    s = StoreInputs(spark, folder)
+    written = stored(release.anonymised_records(s.scope, s.stage, s.history, k), "release")
+    return written.select(
+        "event_type", "id", "call_event_date", "tac_code", "imei_hash", "device_type", "manufacturer", "suppressed"
+    )
+
+
+ANONYMISED_RELEASE_SQL = STORE_CTES + """
+SELECT e.event_type, e.id, e.call_event_date,
+       CASE WHEN f.tac_frequency < 5 THEN NULL ELSE e.tac_code END AS tac_code, e.imei_hash,
+       CASE WHEN f.tac_frequency < 5 THEN NULL ELSE e.device_type END AS device_type,
+       CASE WHEN f.tac_frequency < 5 THEN NULL ELSE e.manufacturer END AS manufacturer,
+       coalesce(f.tac_frequency < 5, false) AS suppressed
+FROM stage e JOIN listed l ON l.event_type = e.event_type AND l.event_date = e.call_event_date
+LEFT JOIN frequencies f
+  ON f.event_type = e.event_type AND f.call_event_date = e.call_event_date AND f.tac_code = e.tac_code
+"""
+
+
+def clean_stage_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged records repaired and stored: one date format, uniform keys, no
+    repeats. Those without a usable date are stored apart, unchanged."""
+    clean, set_aside = upkeep.clean_records(StoreInputs(spark, folder).stage)
+    stored(set_aside, "records-set-aside")
+    return stored(clean, "clean-records").select(
+        "event_type", "id", "call_event_date", "filename", "tac_code", "imei_hash", "load_date"
+    )
+
+
+CLEAN_STAGE_RECORDS_SQL = STORE_CTES + """
+, trimmed AS (
+  SELECT * REPLACE (trim(call_event_date, ' ') AS call_event_date, nullif(trim(tac_code, ' '), '') AS tac_code,
+                    lower(nullif(trim(imei_hash, ' '), '')) AS imei_hash)
+  FROM stage
+), dated AS (
+  SELECT * REPLACE (strftime(CASE
+      WHEN regexp_full_match(call_event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(call_event_date, '%Y-%m-%d')
+      WHEN regexp_full_match(call_event_date, '[0-9]{8}') THEN try_strptime(call_event_date, '%Y%m%d')
+      WHEN regexp_full_match(call_event_date, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}') THEN try_strptime(call_event_date, '%d.%m.%Y')
+    END, '%Y-%m-%d') AS call_event_date)
+  FROM trimmed
+)
+SELECT event_type, id, call_event_date, filename, tac_code, imei_hash, load_date
+FROM (SELECT DISTINCT * FROM dated WHERE call_event_date IS NOT NULL)
+"""
+
+
+def history_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The store of earlier records with those of an incremental run added, so
+    that the next run counts their devices; written by type and date."""
+    s = StoreInputs(spark, folder)
+    run = stored(enrich(s.stage, s.history, s.pairs, INCREMENTAL), "run-records")
+    output = new_work_folder(spark, "history")
+    write_all(s.raw_history.unionByName(upkeep.records_to_add(run, s.raw_history)), output)
+    return spark.read.schema(s.raw_history.schema).parquet(output).select(
+        "id", "call_event_detail", "call_event_date", "tac_code", "imei_hash", "tac_frequency", "filename", "load_date"
+    )
+
+
+HISTORY_UPDATE_SQL = STORE_CTES + f"""
+, run AS ({ENRICH_INCREMENTAL_SQL}),
+added AS (SELECT event_type, {RECORD_LIST} FROM run EXCEPT SELECT event_type, {RECORD_LIST} FROM history)
+SELECT id, call_event_detail, call_event_date, tac_code, imei_hash, tac_frequency, filename, load_date
+FROM call_history
+UNION ALL
+SELECT a.id, a.event_type, a.call_event_date, a.tac_code, encode(a.imei_hash), f.tac_frequency, a.filename, a.load_date
+FROM added a LEFT JOIN frequencies f
+  ON f.event_type = a.event_type AND f.call_event_date = a.call_event_date AND f.tac_code = a.tac_code
+"""

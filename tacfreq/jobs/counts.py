@@ -17,7 +17,7 @@ from tacfreq.operators.frequency import group_count as count_records
 from tacfreq.operators.frequency import key_projection as project_keys
 from tacfreq.operators.frequency import tac_frequency as frequency_of
 from tacfreq.plans import enrich as enrichment
-from tacfreq.plans import reports
+from tacfreq.plans import release, reports
 from tacfreq.plans.enrich import counted_rows
 
 
@@ -405,3 +405,31 @@ TAC_FREQUENCY_FIRST_RUN_VS_INCREMENTAL_SQL = STORE_CTES + f"""
 )
 SELECT *, incremental_frequency - first_run_frequency AS added_later FROM both_counts
 """
+
+
+def identifying_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which combinations of model, place, network and truncated number single
+    out one device on a listed type and date, to decide what a release hides."""
+    s = StoreInputs(spark, folder)
+    return release.identifying_columns(s.scope, s.stage, s.history)
+
+
+IDENTIFYING_COLUMNS_SQL = STORE_CTES + f"""
+, known AS (
+  SELECT r.* FROM (SELECT event_type, {RECORD_LIST} FROM stage UNION ALL SELECT event_type, {RECORD_LIST} FROM history) r
+  JOIN listed l ON l.event_type = r.event_type AND l.event_date = r.call_event_date
+  WHERE r.imei_hash IS NOT NULL
+), per_pair AS (
+  SELECT event_type, call_event_date, count(DISTINCT imei_hash) AS devices FROM known GROUP BY ALL
+), per_set AS (
+""" + "  UNION ALL\n".join(f"""
+  SELECT event_type, call_event_date, '{"+".join(chosen)}' AS column_set, count(*) AS groups,
+         count(DISTINCT CASE WHEN n = 1 THEN device END) AS singled_out
+  FROM (SELECT event_type, call_event_date, {", ".join(chosen)}, count(DISTINCT imei_hash) AS n, min(imei_hash) AS device
+        FROM known GROUP BY ALL)
+  GROUP BY ALL
+""" for chosen in release.column_sets()) + """
+)
+SELECT event_type, call_event_date, column_set, devices, groups, singled_out
+FROM per_set JOIN per_pair USING (event_type, call_event_date)
+"""

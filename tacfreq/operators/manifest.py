@@ -60,8 +60,8 @@ def listed_pairs(lines: DataFrame) -> DataFrame:
 
 
 def every_cell_pairs(lines: DataFrame) -> DataFrame:
-    """The distinct pairs of the every-cell reading."""
-    return every_cell(lines).distinct()
+    """The distinct pairs of the every-cell reading, blank lines left out."""
+    return every_cell(lines.where(F.trim("line") != "")).distinct()
 
 
 def manifest_union(manifests: dict[str, DataFrame], spark: SparkSession | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tacfreq.operators.manifest import listed_pairs
+from tacfreq.operators.manifest import every_cell_pairs, listed_pairs
 from tacfreq.operators.scope import date_limits
 from tacfreq.operators.sizing import released_after
 from tacfreq.plans.enrich import INCREMENTAL, RESTATE, enrich
@@ -96,9 +96,11 @@ def enrich_batch(
     input_paths: list[str] = (),
     type_dir: str = HISTORY_TYPE_COLUMN,
     record_only: bool = False,
+    every_cell: bool = False,
 ) -> BatchRun:
     """Enrich and write; return what the run did. With ``record_only`` the
-    output holds no columns but those of the record and the frequency.
+    output holds no columns but those of the record and the frequency. With
+    ``every_cell`` all cells of a manifest line name dates, not the first alone.
 
     ``sink`` is ``replace`` (only touched partitions change, listed ones left
     without rows are cleared) or ``overwrite`` (the output is replaced).
@@ -106,7 +108,7 @@ def enrich_batch(
     if sink not in (REPLACE, OVERWRITE):
         raise ValueError(f"unknown sink {sink!r}")
     check_disjoint(output, list(input_paths))
-    pairs = listed_pairs(lines)
+    pairs = every_cell_pairs(lines) if every_cell else listed_pairs(lines)
     emitted = None
     if mode == RESTATE and history is not None:
         emitted = stage.select(*SCOPE).unionByName(history.select(*SCOPE))
@@ -114,6 +116,8 @@ def enrich_batch(
     if plan.where(F.col("action") != "skip").isEmpty():
         log.warning("no listed type has staged records; nothing written")
         return BatchRun(plan, None)
+    for (absent,) in plan.where(F.col("action") == "skip").select(EVENT_TYPE).distinct().collect():
+        log.warning("no staged records of type %s; its partitions stay as they are", absent)
     with released_after():
         enriched = enrich(stage, history, pairs, mode)
         if record_only:

@@ -48,6 +48,20 @@ def _repeated_ids(records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
+def distinct_records(rows: DataFrame) -> DataFrame:
+    """The rows with equal ones once, NULL equal to NULL.
+
+    Copies share their id, so only rows with a repeated id, or none, are compared
+    on all columns; the others pass as they are.
+    """
+    by_id = [EVENT_TYPE, "id"]
+    known = rows.where(F.col("id").isNotNull())
+    repeated = materialize_for_join(_repeated_ids(known, tuple(by_id)))
+    suspects = known.join(repeated, on=by_id, how="left_semi").unionByName(rows.where(F.col("id").isNull()))
+    single = known.join(repeated, on=by_id, how="left_anti")
+    return single.select(*rows.columns).unionByName(suspects.select(*rows.columns).distinct())
+
+
 def duplicate_records(stage: DataFrame) -> DataFrame:
     """Groups of identical staged records (type and all 69 columns equal,
     NULL equal to NULL) with more than one record."""
@@ -283,16 +297,8 @@ def stale_output_partitions(pairs: DataFrame, stage: DataFrame, output: DataFram
 
 def network_usage_charges(stage: DataFrame, history: DataFrame) -> DataFrame:
     """Usage and charges per load day, sending network, type and currency over
-    staged and earlier records, equal records counted once.
-
-    Copies share their id, so only records with a repeated id are compared on
-    all columns; the others are added up as they are.
-    """
+    staged and earlier records, equal records counted once."""
     rows = stage.select(*RECORD_KEY).unionByName(history.select(*RECORD_KEY))
-    by_id = [EVENT_TYPE, "id"]
-    repeated = materialize_for_join(_repeated_ids(rows.where(F.col("id").isNotNull()), tuple(by_id)))
-    suspects = rows.join(repeated, on=by_id, how="left_semi").unionByName(rows.where(F.col("id").isNull()))
-    single = rows.where(F.col("id").isNotNull()).join(repeated, on=by_id, how="left_anti")
     sums = {
         "duration": ("total_call_event_duration", "decimal(28,0)"),
         "data_in": ("data_volume_incoming", "decimal(28,0)"),
@@ -301,8 +307,6 @@ def network_usage_charges(stage: DataFrame, history: DataFrame) -> DataFrame:
         "tax": ("tax_value", "decimal(18,6)"),
     }
     keys = [LOAD_DATE, "sender", EVENT_TYPE, "tap_currency"]
-    used = [*keys, *(column for column, _ in sums.values())]
-    once = single.select(*used).unionByName(suspects.select(*RECORD_KEY).distinct().select(*used))
-    return once.groupBy(*keys).agg(
+    return distinct_records(rows).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("records"), *[F.sum(F.col(c).cast(kind)).alias(name) for name, (c, kind) in sums.items()]
     )

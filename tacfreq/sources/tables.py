@@ -122,5 +122,9 @@ def read_history(spark: SparkSession, store: CallStore) -> DataFrame:
 
 
 def read_manifest_lines(spark: SparkSession, store: CallStore) -> DataFrame:
-    """Raw manifest lines: ``line_id``, ``event_type``, ``line``."""
-    return spark.read.parquet(store.manifest).select("line_id", EVENT_TYPE, "line")
+    """Raw manifest lines: ``line_id``, ``event_type``, ``line``; none without
+    a manifest."""
+    found = read_optional(spark, store.manifest)
+    if found is None:
+        return spark.createDataFrame([], "line_id bigint, event_type string, line string")
+    return found.select("line_id", EVENT_TYPE, "line")
