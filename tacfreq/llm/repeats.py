@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tacfreq.llm import shards
-from tacfreq.llm.texts import byte_chunks, mixed, span_hashes, window_hashes
+from tacfreq.llm.texts import CACHED_PLACES, byte_chunks, mixed, span_hashes, window_hashes
 
 WIDTH = 50
 ANCHOR = 16
@@ -54,17 +54,26 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, width: int = WIDTH) -> t
     return order, classes
 
 
+def least_of_next(values: np.ndarray, number: int) -> np.ndarray:
+    """The least of the ``number`` values from each place on, by doubling."""
+    out = np.empty(max(0, len(values) - number + 1), values.dtype)
+    for first in range(0, len(out), CACHED_PLACES):
+        least, size = values[first : first + CACHED_PLACES + number - 1], 1
+        while 2 * size <= number:
+            least = np.minimum(least[:-size], least[size:])
+            size *= 2
+        if size < number:
+            least = np.minimum(least[: size - number], least[number - size :])
+        out[first : first + CACHED_PLACES] = least
+    return out
+
+
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring suffixes with one anchor: first suffix, number of
     suffixes, anchor and text of each. Suffixes shorter than ``WIDTH`` have none."""
-    least, size, reach = window_hashes(data, ANCHOR), 1, WIDTH - ANCHOR + 1
-    if len(least) < reach:
+    least = least_of_next(window_hashes(data, ANCHOR), WIDTH - ANCHOR + 1)
+    if not len(least):
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    while 2 * size <= reach:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    if size < reach:
-        least = np.minimum(least[: size - reach], least[reach - size :])
     begins = np.r_[True, least[1:] != least[:-1]]
     begins[bounds[:-1][bounds[:-1] < len(least)]] = True
     first = np.flatnonzero(begins)

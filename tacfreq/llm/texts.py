@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+CACHED_PLACES = 1 << 14
 
 # Space and the control characters tab to carriage return separate words.
 SPACE = np.zeros(256, bool)
@@ -27,9 +28,12 @@ LOWER[65:91] += 32
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     values = values.astype(np.uint64)
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values ^= values >> np.uint64(30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 SYMBOL_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -97,15 +101,19 @@ def span_hashes(data: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.nd
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the ``width`` bytes from each place on (short of the
-    last ``width - 1``), by doubling."""
-    if len(data) < width:
-        return np.zeros(0, np.uint64)
-    power, size, out, done = SYMBOL_CODES[data], 1, None, 0
-    while True:
-        if width & size:
-            out = power if out is None else mixed(out[: len(data) - done - size + 1] * np.uint64(_FACTOR) + power[done:])
-            done += size
-            if done == width:
-                return out
-        power = mixed(power[:-size] * np.uint64(_FACTOR) + power[size:])
-        size *= 2
+    last ``width - 1``). Bytes are read eight at a time from every place, in
+    blocks that stay in the processor's cache."""
+    places = max(0, len(data) - width + 1)
+    out = np.empty(places, np.uint64)
+    words = np.ndarray(len(data) + 1, "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,))
+    shown = np.uint64((1 << 8 * min(width, 8)) - 1)
+    later = sorted({*range(8, width - 7, 8), width - 8}) if width > 8 else []
+    for first in range(0, places, CACHED_PLACES):
+        after = min(first + CACHED_PLACES, places)
+        codes = words[first:after] & shown
+        for shift in later:
+            codes *= np.uint64(_FACTOR)
+            codes ^= codes >> np.uint64(32)
+            codes += words[first + shift : after + shift]
+        out[first:after] = mixed(codes)
+    return out
