@@ -72,8 +72,10 @@ def _symbols(text: bytes) -> bool:
 
 
 def _shouting(text: bytes) -> bool:
+    """Mostly capitals; a few of them in a text of another script are fine."""
     small = len(text) - len(text.translate(None, ascii_lowercase.encode()))
-    return 3 * small < len(text) - len(text.translate(None, ascii_uppercase.encode()))
+    capital = len(text) - len(text.translate(None, ascii_uppercase.encode()))
+    return capital > max(3 * small, len(text) // 4)
 
 
 def _exclaiming(text: bytes) -> bool:

@@ -54,6 +54,12 @@ def test_quality_keeps_prose_and_rejects_junk(documents, odd_rows, prose):
     assert quality.judged(documents([])).count() == 0
 
 
+def test_capitals_in_a_text_of_another_script_are_fine():
+    text = "станция приняла сигнал ГЛОНАСС и GPS вечером ".encode()
+    assert quality.passes(text * 10, quality.RULES)
+    assert not quality.passes(b"BUY THIS NOW OR NEVER " * 10, quality.RULES)
+
+
 def test_rule_order_never_changes_the_verdict(prose):
     texts = [prose(n).encode() for n in range(5)] + [b"### " * 90, b"AB!! " * 90]
     orders = [list(quality.RULES), list(reversed(quality.RULES))]
