@@ -16,9 +16,11 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,12 +35,14 @@ LOOKALIKES = {
 }
 WORD = re.compile(r"[^\W\d_]+")
 EDGES = "!|(#%&*$+.,;:?'\")]}[{<>=~^`/\\-_"
+SILENT = "".join(sign for sign in EDGES if sign not in LOOKALIKES)
 SPACED = re.compile(r"(?<!\S)[^\s.,;:](?:[ .\-_*][^\s.,;:]){3,}(?![^\s.,;:!?])")
-REPEATED = re.compile(r"(.)\1\1", re.S)
+REPEATED = re.compile(r"([^\W\d_])\1")
+# No word needs a letter more than twice in a row.
+STRETCHED = re.compile(r"([^\W\d_])\1{2,}")
 PURE_NUMBER = re.compile(r"[\W\d_]*\Z")
 # What leaving a character out costs, as a log probability.
 DROPPED = 4.0
-LONGEST_DISGUISE = 30
 
 # Labelled rows to learn from, at most about.
 TRAINING_ROWS = 20_000
@@ -51,12 +55,16 @@ SURE_TEXTS = 30
 @dataclass
 class ToxicityModel:
     """``letters`` has the log probability of a letter after the two before it;
-    ``scores`` the toxicity of words and, with a ``*``, of word beginnings."""
+    ``listed`` the words that several training texts use, sorted, ``chances``
+    their log probabilities; ``scores`` the toxicity of words and, with a
+    ``*``, of word beginnings."""
 
     letters: dict[str, float] = field(default_factory=dict)
     unseen: float = -12.0
     scores: dict[str, float] = field(default_factory=dict)
     residual: float = 0.0
+    listed: list[str] = field(default_factory=list)
+    chances: list[float] = field(default_factory=list)
 
 
 def readings(word: str) -> list[tuple[str, ...]]:
@@ -75,23 +83,68 @@ def readings(word: str) -> list[tuple[str, ...]]:
     return steps
 
 
-def restore(word: str, model: ToxicityModel) -> str:
-    """The likeliest reading of a disguised word. Of the states that end in the
-    same two letters only the best survives a step."""
-    best = {"  ": (0.0, "")}
-    for step in readings(word):
-        after: dict[str, tuple[float, str]] = {}
-        for state, (score, text) in best.items():
+def restore(steps: list[tuple[str, ...]], model: ToxicityModel) -> str:
+    """The likeliest reading of a lattice by its letters. Of the states that
+    end in the same two letters only the best survives a step."""
+    settled = _settled(steps)
+    letters, unseen = model.letters, model.unseen
+    best: dict[str, tuple[float, tuple]] = {("  " + settled)[-2:]: (0.0, ())}
+    for step in steps[len(settled) :]:
+        after: dict[str, tuple[float, tuple]] = {}
+        for state, (score, path) in best.items():
             for letter in step:
                 if letter:
-                    new, value = state[1] + letter, score + model.letters.get(state + letter, model.unseen)
+                    new, value = state[1] + letter, score + letters.get(state + letter, unseen)
                 else:
                     new, value = state, score - DROPPED
                 if new not in after or value > after[new][0]:
-                    after[new] = value, text + letter
+                    after[new] = value, (path, letter) if letter else path
         best = after
-    ended = ((score + model.letters.get(state + " ", model.unseen), text) for state, (score, text) in best.items())
-    return max(ended)[1]
+    _, path = max(((score + letters.get(state + " ", unseen), path) for state, (score, path) in best.items()), key=lambda end: end[0])
+    return settled + "".join(reversed(list(_unwound(path))))
+
+
+def _settled(steps: list[tuple[str, ...]]) -> str:
+    """The letters before the first character that may stand for several."""
+    return "".join(step[0] for step in takewhile(lambda step: len(step) == 1, steps))
+
+
+def _unwound(path: tuple) -> Iterator[str]:
+    """What a path of nested pairs went through, last first."""
+    while path:
+        path, step = path
+        yield step
+
+
+def listed_words(steps: list[tuple[str, ...]], model: ToxicityModel, spaced: bool) -> list[str]:
+    """The likeliest reading of a lattice as words of the training texts: as
+    one word or, if ``spaced``, as any number, with word ends put in and
+    letters that fit no word left out."""
+    listed, chances = model.listed, model.chances
+    best: list[tuple[float, tuple]] = [(0.0, ()), *[(-math.inf, ())] * len(steps)]
+    for first in range(len(steps) if spaced else min(1, len(steps))):
+        score, path = best[first]
+        if spaced and score + model.unseen > best[first + 1][0]:
+            best[first + 1] = score + model.unseen, path
+        settled = "" if spaced else _settled(steps)[: len(steps) - 1]
+        begun = {settled: score}
+        for place in range(first + len(settled), len(steps)):
+            after: dict[str, float] = {}
+            for text, value in begun.items():
+                for letter in steps[place]:
+                    new, cost = text + letter, value if letter else value - DROPPED
+                    if cost <= after.get(new, -math.inf):
+                        continue
+                    at = bisect_left(listed, new)
+                    if at == len(listed) or not listed[at].startswith(new):
+                        continue
+                    after[new] = cost
+                    if new and listed[at] == new and (spaced or place + 1 == len(steps)) and cost + chances[at] > best[place + 1][0]:
+                        best[place + 1] = cost + chances[at], (path, new)
+            begun = after
+            if not begun:
+                break
+    return list(_unwound(best[-1][1]))
 
 
 def words(text: str, model: ToxicityModel, known: dict[str, tuple[str, ...]]) -> set[str]:
@@ -114,8 +167,17 @@ def _readings_of(run: str, model: ToxicityModel) -> set[str]:
     run = run.rstrip("\0")
     found = set(() if spaced else WORD.findall(run))
     core = run.strip(EDGES)
-    if len(run) <= LONGEST_DISGUISE and not PURE_NUMBER.match(run) and (spaced or not core.isalpha() or REPEATED.search(core)):
-        found.update(restore(form, model) for form in {core, run.rstrip(EDGES), run.lstrip(EDGES)} if form)
+    if PURE_NUMBER.match(run) or not (spaced or not core.isalpha() or REPEATED.search(core)):
+        return found
+    signs = run.strip(SILENT)
+    for form in {core, signs.rstrip(EDGES), signs.lstrip(EDGES)} if signs != core else (core,):
+        steps = readings(STRETCHED.sub(r"\1\1", form))
+        likely = listed_words(steps, model, False)
+        found.update(likely)
+        if form and not (likely and core.isalpha()):
+            found.add(restore(steps, model))
+        if spaced:  # one word may end with the letter that the next begins with
+            found.update(listed_words(readings(STRETCHED.sub(r"\1\1\1\1", form)), model, True))
     return found
 
 
@@ -128,22 +190,35 @@ def features(found: Iterable[str]) -> set[str]:
 
 
 def letter_model(texts: DataFrame) -> ToxicityModel:
-    """The character model of the texts' plain words, smoothed."""
+    """The character model of the texts' plain words, smoothed, and the words
+    that more than one text has."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[str] = Counter()
+            words: Counter[str] = Counter()
             for text in batch.column(0):
-                for word in set(WORD.findall((text.as_py() or "").lower())):
-                    padded = f"  {word} "
-                    counts.update(padded[n : n + 3] for n in range(len(word) + 1))
+                words.update(set(WORD.findall((text.as_py() or "").lower())))
+            counts: Counter[str] = Counter()
+            for word, n in words.items():
+                padded = f"  {word} "  # longer than its grams
+                counts[padded] = n
+                for at in range(len(word) + 1):
+                    counts[padded[at : at + 3]] += n
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["gram", "n"])
 
-    counts = {r["gram"]: r["n"] for r in texts.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()}
+    summed = texts.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = {r["gram"]: r["n"] for r in summed.where((F.length("gram") == 3) | (F.col("n") > 1)).collect()}
+    counts = {gram: n for gram, n in found.items() if len(gram) == 3}
+    listed = sorted((gram.strip(" "), n) for gram, n in found.items() if len(gram) > 3)
+    total = sum(n for _, n in listed)
     before: Counter[str] = Counter()
     for gram, n in counts.items():
         before[gram[:2]] += n
-    return ToxicityModel({gram: math.log(n / (before[gram[:2]] + 30)) for gram, n in counts.items()})
+    return ToxicityModel(
+        {gram: math.log(n / (before[gram[:2]] + 30)) for gram, n in counts.items()},
+        listed=[word for word, _ in listed],
+        chances=[math.log(n / total) for _, n in listed],
+    )
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:

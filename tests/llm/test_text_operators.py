@@ -105,6 +105,21 @@ def test_toxicity_sees_through_disguise(spark, documents, odd_rows, prose):
     assert all(0 <= r["s"] < 0.5 for r in odd)
 
 
+def test_toxicity_sees_doubled_stretched_and_spaced_words(spark, documents, prose):
+    # An invented insult, and disguised forms of it made up for the test.
+    insult = "gribloid"
+    rows = [(n, prose(n, 40) + (f" {insult}" if n % 4 == 0 else "")) for n in range(160)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    model = toxicity.train(toxicity.training_rows(documents(rows), labels))
+    doubled = [insult[:n] + insult[n - 1 :] for n in range(1, 9)]
+    stretched = ["gr" + "i" * 60 + "bloid", "g" * 3000 + "r1bloid"]
+    spaced = ["a g r i b l o i d", " ".join(f"kimo{insult}sera"), " ".join((prose(3, 12) + insult + prose(4, 12)).replace(" ", ""))]
+    tests = list(enumerate([*doubled, *stretched, *spaced]))
+    clean = [(100 + n, " ".join(prose(700 + n, 50).replace(" ", ""))) for n in range(10)]
+    got = documents([*tests, *clean]).select("doc_id", toxicity.toxicity(F.col("text"), model).alias("s")).collect()
+    assert {r["doc_id"] for r in got if r["s"] >= 0.5} == {n for n, _ in tests}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/a">Home</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>
 <main><article><header><h1>Big  &amp; new</h1></header><p><b>First part.<br>More <a href=x>linked</a> words<p>Second&nbsp;one.</p>
