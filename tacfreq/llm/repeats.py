@@ -12,7 +12,9 @@ all. The least hash among the ``ANCHOR``-byte strings of a suffix's first
 ``WIDTH`` bytes, its anchor, is the same wherever the string occurs. So suffixes
 are dealt out by anchor, and those whose anchor occurs in one document only are
 left aside. Neighbouring suffixes with one anchor travel as one segment, and
-equal segments once per task. Documents are then read again and look up, segment
+equal segments once per task. A frequent phrase in ever different surroundings is
+an anchor of too many segments for one task; its suffixes travel singly, dealt
+out by their own first ``WIDTH`` bytes. Documents are then read again and look up, segment
 by segment, the least document that has each string.
 
 A null text counts as empty. A row without ``doc_id`` keeps its text and removes
@@ -34,6 +36,9 @@ from tacfreq.llm.texts import CACHED_PLACES, byte_chunks, mixed, span_hashes, wi
 WIDTH = 50
 ANCHOR = 16
 SEGMENT_SUFFIXES = 64
+# Segments of one anchor that may meet in one task, counted to within a factor of two.
+ANCHOR_SEGMENTS = 100_000
+COUNTED = np.dtype([("anchor", np.uint32), ("segments", np.uint32)])
 
 
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +100,12 @@ def _short(anchors: np.ndarray) -> np.ndarray:
     return anchors.astype(np.uint32)
 
 
+def _spans(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of the spans, end to end."""
+    ends = np.cumsum(sizes)
+    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)]
+
+
 def _usable(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a part's rows, and whether there is one."""
     ids = part.column("doc_id")
@@ -105,7 +116,7 @@ class Repeats:
     """For each string of ``WIDTH`` bytes that several documents have, the least
     of them; kept as sorted arrays in a shared folder."""
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, anchor_segments: int = ANCHOR_SEGMENTS):
         spark = docs.sparkSession
         self.number = number = shards.shard_number(spark)
         self.folder = folder = shards.mounted_folder(spark, "repeats")
@@ -121,28 +132,40 @@ class Repeats:
                 first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]][: len(anchor)])
                 last = np.r_[first[1:], len(anchor)][: len(first)] - 1
                 found = np.r_[anchor[first], anchor[first][text[first] != text[last]]]  # twice if in two texts
-                yield shards.pack(shards.shard_of(found, number), number, {"anchors": _short(found)})
+                once = shards.pack(shards.shard_of(found, number), number, {"anchors": _short(found)})
+                yield once.append_column("many", pa.array([b""] * len(once), pa.binary()))
+                often = last - first > 1
+                counted = np.empty(int(often.sum()), COUNTED)
+                counted["anchor"], counted["segments"] = _short(anchor[first][often]), (last - first)[often]
+                many = shards.pack(shards.shard_of(anchor[first][often], number), number, {"many": counted})
+                yield pa.RecordBatch.from_arrays([many.column(0), pa.array([b""] * len(many), pa.binary()), many.column(1)], ["shard", "anchors", "many"])
 
         def repeated(shard: int, table: pa.Table) -> tuple:
             found, counts = np.unique(shards.unpack(table, "anchors", np.uint32), return_counts=True)
             shards.save(folder, "anchors", shard, found[counts > 1])
+            many = shards.unpack(table, "many", COUNTED)
+            segments = counts.copy()
+            np.add.at(segments, np.searchsorted(found, many["anchor"]), many["segments"])
+            if (segments > anchor_segments).any():
+                shards.save(folder, "hot-anchors", shard, found[segments > anchor_segments])
             return shard, int((counts > 1).sum())
 
         def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, data, bounds in byte_chunks(batches):
                 ids, valid = _usable(part)
-                first, length, anchor, text = self.candidates(data, bounds, valid)
-                code, doc = span_hashes(data, first, first + length + WIDTH - 1), ids[text]
+                first, length, code, key, text = self.candidates(data, bounds, valid)
+                doc = ids[text]
                 order = np.lexsort((doc, code))
                 order = order[np.r_[True, code[order][1:] != code[order][:-1]][: len(order)]]
-                shard = shards.shard_of(anchor[order], number)
+                shard = shards.shard_of(key[order], number)
                 order = order[np.argsort(shard, kind="stable")]
                 rows = shards.pack(
-                    shards.shard_of(anchor[order], number), number, {"lengths": length[order].astype(np.uint8), "docs": doc[order].astype(np.int64)}
+                    shards.shard_of(key[order], number), number, {"lengths": length[order].astype(np.uint8), "docs": doc[order].astype(np.int64)}
                 )
                 sizes = length[order] + WIDTH - 1
                 ends = np.cumsum(sizes)
-                flat = data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[order] - ends + sizes, sizes)]
+                blocks = range(0, len(order) + 1, CACHED_PLACES)
+                flat = np.concatenate([_spans(data, first[order[n : n + CACHED_PLACES]], sizes[n : n + CACHED_PLACES]) for n in blocks])
                 upto = np.r_[0, ends][np.cumsum([0, *(len(x) for x in rows.column("lengths").to_pylist())])]
                 whole = pa.array([flat[a:b].tobytes() for a, b in zip(upto, upto[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([*rows.columns, whole], ["shard", "lengths", "docs", "texts"])
@@ -170,26 +193,35 @@ class Repeats:
             shards.save(folder, "least", shard, lowest[run])
             return shard, len(run)
 
-        shards.merged(docs.mapInArrow(anchors, "shard int, anchors binary"), repeated, "shard long, n long").collect()
+        shards.merged(docs.mapInArrow(anchors, "shard int, anchors binary, many binary"), repeated, "shard long, n long").collect()
         packed = docs.mapInArrow(texts, "shard int, lengths binary, docs binary, texts binary")
         shards.merged(packed, least, "shard long, n long").collect()
 
     def candidates(self, data: np.ndarray, bounds: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The segments whose anchor several documents have."""
+        """The segments whose anchor several documents have: first suffix,
+        number of suffixes, hash, what they are dealt out by, and text. Those
+        of a hot anchor are cut into single suffixes."""
         first, length, anchor, text = segments(data, bounds)
-        known = np.zeros(len(anchor), bool)
+        known, hot = np.zeros(len(anchor), bool), np.zeros(len(anchor), bool)
         for shard, at in shards.by_shard(anchor, self.number):
             known[at] = shards.positions(shards.load(self.folder, "anchors", shard), _short(anchor[at])) >= 0
+            hot[at] = shards.positions(shards.load(self.folder, "hot-anchors", shard), _short(anchor[at])) >= 0
         known &= valid[text]
-        return first[known], length[known], anchor[known], text[known]
+        first, length, anchor, text, hot = (x[known] for x in (first, length, anchor, text, hot))
+        if hot.any():
+            pieces = np.where(hot, length, 1)
+            nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            first, length, anchor, text, hot = (np.repeat(x, pieces) for x in (first, np.where(hot, 1, length), anchor, text, hot))
+            first = first + nth
+        code = span_hashes(data, first, first + length + WIDTH - 1)
+        return first, length, code, np.where(hot, code, anchor), text
 
     def removed(self, part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Which bytes of the texts an earlier document has."""
         ids, valid = _usable(part)
-        first, length, anchor, text = self.candidates(data, bounds, valid)
-        code = span_hashes(data, first, first + length + WIDTH - 1)
+        first, length, code, key, text = self.candidates(data, bounds, valid)
         edges = np.zeros(len(data) + 1, np.int32)
-        for shard, at in shards.by_shard(anchor, self.number):
+        for shard, at in shards.by_shard(key, self.number):
             stored = {name: shards.load(self.folder, name, shard) for name in ("codes", "offsets", "counts", "least")}
             low = np.searchsorted(stored["codes"], code[at])
             runs = np.searchsorted(stored["codes"], code[at], "right") - low

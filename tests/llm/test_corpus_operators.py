@@ -76,6 +76,18 @@ def test_repeats_match_a_plain_search(documents, odd_rows, prose):
     assert got == plain_removal(rows)
 
 
+def test_a_frequent_phrase_is_spread_over_many_tasks(documents, prose, monkeypatch):
+    monkeypatch.setattr(repeats.Repeats.__init__, "__defaults__", (50,))
+    shared = prose(1, 30)
+    rows = [(n, f"{prose(1000 + n, 9)} a frequent phrase {prose(2000 + n, 9)}") for n in range(400)]
+    rows += [(500, rows[7][1]), (501, "x " + rows[8][1][20:] + shared), (502, shared)]
+    found = repeats.Repeats(documents(rows))
+    sizes = [len(repeats.shards.load(found.folder, "codes", shard)) for shard in range(found.number)]
+    assert sum(sizes) > 400 and max(sizes) < sum(sizes) / 4
+    got = {r[0]: tuple(r)[1:] for r in repeats.repeat_digests(documents(rows)).collect()}
+    assert got == plain_removal(rows)
+
+
 def test_documents_without_repeats_keep_their_columns(documents, prose):
     shared = prose(1, 30)
     docs = documents([(1, shared), (2, "x " + shared + " y"), (None, shared), (3, None)])
