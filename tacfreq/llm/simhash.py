@@ -1,7 +1,8 @@
 """SimHash near-duplicate detection with bit-sliced comparison.
 
 Fingerprints that differ in at most ``RADIUS`` of 64 bits agree in at least two
-of six blocks of bits, so each is put into one bucket per pair of blocks. In a
+of six blocks of bits, so each is put into one bucket per pair of blocks. A
+larger radius takes more blocks. In a
 bucket the bits lie in planes: bit 0 of all fingerprints, then bit 1, and so
 on. XOR of a plane with itself, shifted, compares that bit of many pairs at
 once; carry-save counters, themselves planes, add up the distances, and blocks
@@ -29,7 +30,7 @@ from tacfreq.storage import stored
 SHINGLE_WORDS = 4
 RADIUS = 4
 SEED = 42
-BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+LARGEST_RADIUS = 7
 PLANES_PER_CHECK = 8
 
 
@@ -60,6 +61,16 @@ def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
     return prints(text)
 
 
+def blocks(radius: int) -> list[tuple[int, int]]:
+    """First bit and size of each block: two more blocks than bits may differ,
+    and six at least."""
+    if not 0 <= radius <= LARGEST_RADIUS:
+        raise ValueError(f"radius must be from 0 to {LARGEST_RADIUS}, not {radius}")
+    number = max(6, radius + 2)
+    sizes = [64 // number + (n < 64 % number) for n in range(number)]
+    return list(zip(accumulate(sizes, initial=0), sizes))
+
+
 def near(prints: np.ndarray, shift: int, radius: int = RADIUS) -> np.ndarray:
     """Whether each fingerprint is within ``radius`` (at most 7) bits of the
     one ``shift`` places on."""
@@ -126,7 +137,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
 
     buckets = [
         F.shiftleft(F.lit(n).cast("long"), 32) + F.shiftleft(block(*a), 16) + block(*b)
-        for n, (a, b) in enumerate(combinations(BLOCKS, 2))
+        for n, (a, b) in enumerate(combinations(blocks(radius), 2))
     ]
     rows = nodes.select("node", "print", F.explode(F.array(*buckets)).alias("bucket"))
     edges = compared(tiled(rows, "node"), lambda table: links(table, radius), "src long, dst long")

@@ -44,6 +44,16 @@ def test_simhash_groups_match_all_pairs(documents, odd_rows, prose, monkeypatch,
     assert kept == set(components(links, prints).values())
 
 
+def test_simhash_finds_all_links_of_a_larger_radius(documents, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, shingle: text.cast("long"))
+    apart = [0, 11, 22, 33, 44, 54, 60]
+    for radius in (5, 6, 7):
+        docs = documents([(1, "0"), (2, str(sum(1 << bit for bit in apart[:radius])))])
+        assert {r["component_id"] for r in simhash.near_duplicates(docs, radius=radius).collect()} == {1}
+    with pytest.raises(ValueError):
+        simhash.near_duplicates(docs, radius=8)
+
+
 def test_simhash_handles_rows_without_id_and_empty_tables(documents, prose):
     docs = documents([(None, prose(1)), (5, prose(1)), (None, prose(2))])
     assert simhash.first_of_each_group(docs).count() == 3
