@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacfreq.llm import bpe, language, ngrams, packing, pages, quality, repeats, simhash, toxicity, vectors
+from tacfreq.llm import bpe, language, ngrams, packing, pages, quality, repeats, simhash, tokencounts, toxicity, vectors
 from tacfreq.storage import stored
 
 
@@ -87,3 +87,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The links of every vector and its group of near duplicates."""
     return vectors.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """How many tokens every document has, and whether more than ``limit``."""
+    counts = tokencounts.token_counts(_table(spark, folder, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
