@@ -28,9 +28,6 @@ from tacfreq.llm.texts import LOWER, byte_chunks, span_hashes, word_spans
 
 END = np.uint64(0)
 
-# Keys a task holds before it sends them on.
-HELD_KEYS = 4_000_000
-
 
 def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, A-Z lower-cased, each text followed by an
@@ -51,56 +48,6 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     return np.array([0, *np.clip(found, 0.05, [1, 2, 3])])
 
 
-def _planes(keys: np.ndarray) -> np.ndarray:
-    """Sorted keys with their first bytes together, which compresses well."""
-    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8).T)
-
-
-def _send(keys: np.ndarray, counts: np.ndarray, number: int) -> pa.RecordBatch:
-    """One row per shard: the keys seen once, and the others with counts."""
-    shard, rows = shards.shard_of(keys, number), []
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(number + 1))
-    for s in np.flatnonzero(np.diff(cuts)):
-        own = order[cuts[s] : cuts[s + 1]]
-        single = counts[own] == 1
-        often = own[~single]
-        rows.append((int(s), _planes(keys[own[single]]).tobytes(), _planes(keys[often]).tobytes(), counts[often].astype(np.int64).tobytes()))
-    columns = list(zip(*rows)) or [()] * 4
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "once", "often", "counts"])
-
-
-SENT = "shard int, once binary, often binary, counts binary"
-
-
-def _received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    def keys(name: str) -> list[np.ndarray]:
-        parts = table.column(name).to_pylist()
-        return [np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for p in parts if p]
-
-    once, often = keys("once"), keys("often")
-    single = np.ones(sum(map(len, once)), np.int64)
-    return shards.combined(
-        np.concatenate([np.zeros(0, np.uint64), *once, *often]), np.r_[single, shards.unpack(table, "counts", np.int64)]
-    )
-
-
-def _counted(parts: Iterable[np.ndarray], number: int) -> Iterator[pa.RecordBatch]:
-    """Combine the keys of a task, as many as it may hold at once."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    for keys in parts:
-        held.append(shards.combined(keys))
-        if sum(len(k) for k, _ in held) > HELD_KEYS:
-            keys, counts = shards.combined(*map(np.concatenate, zip(*held)))
-            held = [(keys, counts)]
-            if len(keys) > HELD_KEYS // 2:
-                yield _send(keys, counts, number)
-                held = []
-    if held:
-        yield _send(*shards.combined(*map(np.concatenate, zip(*held))), number)
-
-
 class WordPairModel:
     """A model learned from the ``text`` of all rows of ``docs``."""
 
@@ -111,15 +58,15 @@ class WordPairModel:
         docs = docs.select("text")
 
         def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _counted((tokens(data, bounds)[0] for _, data, bounds in byte_chunks(batches)), number)
+            yield from shards.counted((tokens(data, bounds)[0] for _, data, bounds in byte_chunks(batches)), number)
 
         def keep_words(shard: int, table: pa.Table) -> tuple:
-            keys, counts = _received(table)
+            keys, counts = shards.received(table)
             shards.save(folder, "words", shard, keys)
             shards.save(folder, "word-counts", shard, counts)
             return shard, len(keys), int(counts.sum())
 
-        found = shards.merged(docs.mapInArrow(words, SENT), keep_words, "shard long, words long, total long").collect()
+        found = shards.merged(docs.mapInArrow(words, shards.SENT), keep_words, "shard long, words long, total long").collect()
         sizes = np.zeros(number + 1, np.int64)
         for row in found:
             sizes[row["shard"] + 1] = row["words"]
@@ -136,16 +83,16 @@ class WordPairModel:
                     end = words[np.searchsorted(found, END)]
                     yield self.pair(np.r_[end, words[which[:-1]]], words[which])
 
-            yield from _counted(numbered(), number)
+            yield from shards.counted(numbered(), number)
 
         def keep_pairs(shard: int, table: pa.Table) -> tuple:
-            keys, counts = _received(table)
+            keys, counts = shards.received(table)
             shards.save(folder, "pairs", shard, keys)
             shards.save(folder, "pair-counts", shard, counts.astype(np.uint32) if counts.max() < 1 << 32 else counts)
             return (shard, *(int((counts == n).sum()) for n in range(1, 5)))
 
         stats = "shard long, ones long, twos long, threes long, fours long"
-        found = shards.merged(docs.mapInArrow(pairs, SENT), keep_pairs, stats).collect()
+        found = shards.merged(docs.mapInArrow(pairs, shards.SENT), keep_pairs, stats).collect()
         self.pair_discounts = discounts(*(sum(row[n] for row in found) for n in range(1, 5)))
 
         def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tacfreq.llm import bpe, language, ngrams, packing, pages, quality, repeats, simhash, tokencounts, toxicity, vectors
+from tacfreq.llm import (
+    bpe,
+    language,
+    ngrams,
+    packing,
+    pages,
+    phrases,
+    quality,
+    repeats,
+    simhash,
+    tokencounts,
+    toxicity,
+    vectors,
+)
 from tacfreq.storage import stored
 
 
@@ -89,6 +102,11 @@ def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.near_duplicates(_table(spark, folder, "embeddings"))
 
 
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The collocations of every language of the documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
 def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
     """How many tokens every document has, and whether more than ``limit``."""
     counts = tokencounts.token_counts(_table(spark, folder, "documents"))

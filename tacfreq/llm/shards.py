@@ -13,8 +13,10 @@ Files are put in place whole, so a repeated task does no harm.
 from __future__ import annotations
 
 import os
+import resource
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,12 @@ from tacfreq.llm.texts import mixed
 from tacfreq.llm.tiles import whole_groups
 from tacfreq.storage import new_work_folder
 
+# Files a worker keeps open: half of what the system lets it.
+OPEN_FILES = min(resource.getrlimit(resource.RLIMIT_NOFILE)[0], 1 << 16) // 2
+
+# Keys a task holds before it sends them on.
+HELD_KEYS = 4_000_000
+
 
 def shard_number(spark: SparkSession) -> int:
     """Four shards per shuffle partition, which is sized to the data."""
@@ -52,10 +60,18 @@ def save(folder: str, name: str, shard: int, values: np.ndarray) -> None:
     os.replace(part, f"{folder}/{name}-{shard}.npy")
 
 
+@lru_cache(maxsize=OPEN_FILES)
+def opened(path: str) -> np.ndarray:
+    return np.load(path, mmap_mode="r")
+
+
 def load(folder: str, name: str, shard: int) -> np.ndarray:
-    """A stored array, mapped into memory; empty if the shard has none."""
-    path = f"{folder}/{name}-{shard}.npy"
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
+    """A stored array, mapped into memory; empty if the shard has none. A worker
+    opens a file once and keeps it, however many texts it looks up."""
+    try:
+        return opened(f"{folder}/{name}-{shard}.npy")
+    except FileNotFoundError:
+        return np.zeros(0, np.uint64)
 
 
 def pack(shards: np.ndarray, number: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -113,3 +129,55 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
     for s in np.flatnonzero(np.diff(cuts)):
         yield int(s), order[cuts[s] : cuts[s + 1]]
+
+
+def _planes(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys with their first bytes together, which compresses well."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8).T)
+
+
+def _send(keys: np.ndarray, counts: np.ndarray, number: int) -> pa.RecordBatch:
+    """One row per shard: the keys seen once, and the others with counts."""
+    shard, rows = shard_of(keys, number), []
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(number + 1))
+    for s in np.flatnonzero(np.diff(cuts)):
+        own = order[cuts[s] : cuts[s + 1]]
+        single = counts[own] == 1
+        often = own[~single]
+        rows.append((int(s), _planes(keys[own[single]]).tobytes(), _planes(keys[often]).tobytes(), counts[often].astype(np.int64).tobytes()))
+    columns = list(zip(*rows)) or [()] * 4
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "once", "often", "counts"])
+
+
+SENT = "shard int, once binary, often binary, counts binary"
+
+
+def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that tasks have sent to a shard, and the counts of each."""
+
+    def keys(name: str) -> list[np.ndarray]:
+        parts = table.column(name).to_pylist()
+        return [np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for p in parts if p]
+
+    once, often = keys("once"), keys("often")
+    single = np.ones(sum(map(len, once)), np.int64)
+    return combined(
+        np.concatenate([np.zeros(0, np.uint64), *once, *often]), np.r_[single, unpack(table, "counts", np.int64)]
+    )
+
+
+def counted(parts: Iterable[np.ndarray], number: int) -> Iterator[pa.RecordBatch]:
+    """Combine the keys of a task, as many as it may hold at once."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for keys in parts:
+        held.append(combined(keys))
+        if sum(len(k) for k, _ in held) > HELD_KEYS:
+            keys, counts = combined(*map(np.concatenate, zip(*held)))
+            held = [(keys, counts)]
+            if len(keys) > HELD_KEYS // 2:
+                yield _send(keys, counts, number)
+                held = []
+    if held:
+        yield _send(*combined(*map(np.concatenate, zip(*held))), number)

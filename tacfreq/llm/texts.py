@@ -72,10 +72,11 @@ def byte_chunks(
             first = after
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and how many words each text has."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and how many words each text has. ``apart``
+    tells the bytes that separate words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~apart[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = bounds[1:-1]
@@ -89,11 +90,17 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def span_hashes(data: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of every span, the same wherever it stands."""
-    powers = np.full(len(data) + 1, _FACTOR, np.uint64)
+    return sequence_hashes(SYMBOL_CODES[data], first, after)
+
+
+def sequence_hashes(codes: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of every span of a sequence of 64-bit codes: the
+    difference of two prefix polynomials, brought to the span's own start."""
+    powers = np.full(len(codes) + 1, _FACTOR, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(SYMBOL_CODES[data] * powers[:-1], out=sums[1:])
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers[:-1], out=sums[1:])
     powers[1:] = _INVERSE
     np.multiply.accumulate(powers, out=powers)
     return mixed((sums[after] - sums[first]) * powers[first] + (after - first).astype(np.uint64))
