@@ -32,7 +32,13 @@ from tacfreq.storage import stored
 
 LONGEST = 4
 LEAST_COUNT = 30
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
+
+# Keys a task holds before it sends them on.
+HELD_KEYS = 2_500_000
+
+# Groups in which the phrases of a language are first ranked.
+RANK_GROUPS = 256
 
 # Bytes that end a piece, and those that separate words.
 BREAK = np.zeros(256, bool)
@@ -104,7 +110,7 @@ class FrequentRuns:
         folder, number, least = self.folder, self.number, self.least
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from shards.counted((np.concatenate(keys(found)) for found in grams(batches)), number)
+            yield from shards.counted((np.concatenate(keys(found)) for found in grams(batches)), number, HELD_KEYS)
 
         def keep(shard: int, table: pa.Table) -> tuple:
             found, counts = shards.received(table)
@@ -202,9 +208,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, most: int = 2000) ->
     covered = F.expr("100BD * cast(longer as decimal(20)) >= 80BD * cast(a as decimal(20))")
     alone = scored.join(covers, ["lang", "phrase"], "left").where(F.col("longer").isNull() | ~covered)
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    flat = alone.select("lang", "phrase", "a", "cut.*")
-    ranked = flat.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    ranked = alone.select("lang", "phrase", "a", "cut.*", F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS)).alias("group"))
+    for scope in (("lang", "group"), ("lang",)):  # the best of each group, then of these
+        best = Window.partitionBy(*scope).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"
     )

@@ -168,15 +168,15 @@ def received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def counted(parts: Iterable[np.ndarray], number: int) -> Iterator[pa.RecordBatch]:
-    """Combine the keys of a task, as many as it may hold at once."""
+def counted(parts: Iterable[np.ndarray], number: int, most: int = HELD_KEYS) -> Iterator[pa.RecordBatch]:
+    """Combine the keys of a task, ``most`` of them at once."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for keys in parts:
         held.append(combined(keys))
-        if sum(len(k) for k, _ in held) > HELD_KEYS:
+        if sum(len(k) for k, _ in held) > most:
             keys, counts = combined(*map(np.concatenate, zip(*held)))
             held = [(keys, counts)]
-            if len(keys) > HELD_KEYS // 2:
+            if len(keys) > most // 2:
                 yield _send(keys, counts, number)
                 held = []
     if held:
