@@ -28,11 +28,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--sink", choices=(REPLACE, OVERWRITE), default=REPLACE)
     parser.add_argument("--tolerant", action="store_true", help="skip unreadable input files")
     parser.add_argument("--record-only", action="store_true", help="write only the record columns and the frequency")
+    parser.add_argument("--every-cell", action="store_true", help="all cells of a manifest line name dates, not the first alone")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tacfreq-enrichment").getOrCreate()
     run = enrich_batch_files(
         spark, args.stage, args.history, args.dates, args.output,
         mode=args.mode, sink=args.sink, tolerant=args.tolerant, record_only=args.record_only,
+        every_cell=args.every_cell,
     )
     run.plan.show(truncate=False)
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tacfreq.jobs.counts import ENRICH_INCREMENTAL_SQL
-from tacfreq.jobs.expected_sql import RECORD_LIST, STORE_CTES, distinct_sql
+from tacfreq.jobs.expected_sql import RECORD_LIST, STORE_CTES, UTC_SECONDS, distinct_sql
 from tacfreq.jobs.inputs import StoreInputs
-from tacfreq.plans import batch, release, upkeep
+from tacfreq.plans import batch, models, release, upkeep
 from tacfreq.plans.enrich import INCREMENTAL, RESTATE, enrich, output_columns
 from tacfreq.sinks.parquet import partitioned_write as write_all
+from tacfreq.schema import EVENT_TYPE, EVENT_TYPES, RECORD_COLUMNS
+from tacfreq.sources.files import read_manifest_files, stage_path
 from tacfreq.storage import new_work_folder, stored
 
 
@@ -151,8 +153,8 @@ def history_update(spark: SparkSession, folder: str) -> DataFrame:
     s = StoreInputs(spark, folder)
     run = stored(enrich(s.stage, s.history, s.pairs, INCREMENTAL), "run-records")
     output = new_work_folder(spark, "history")
-    write_all(s.raw_history.unionByName(upkeep.records_to_add(run, s.raw_history)), output)
-    return spark.read.schema(s.raw_history.schema).parquet(output).select(
+    upkeep.write_store(s.raw_history.unionByName(upkeep.records_to_add(run, s.raw_history)), output)
+    return upkeep.read_store(spark, output, s.raw_history.schema).select(
         "id", "call_event_detail", "call_event_date", "tac_code", "imei_hash", "tac_frequency", "filename", "load_date"
     )
 
@@ -167,3 +169,117 @@ SELECT a.id, a.event_type, a.call_event_date, a.tac_code, encode(a.imei_hash), f
 FROM added a LEFT JOIN frequencies f
   ON f.event_type = a.event_type AND f.call_event_date = a.call_event_date AND f.tac_code = a.tac_code
 """
+
+
+def history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The store of earlier records written anew: each record once, device hashes as
+    text, device counts recomputed. The old store stays as it is."""
+    repaired = upkeep.repaired_history(StoreInputs(spark, folder).history)
+    output = new_work_folder(spark, "repaired-history")
+    upkeep.write_store(repaired, output)
+    return upkeep.read_store(spark, output, repaired.schema).select(
+        "id", "call_event_detail", "call_event_date", "tac_code", "imei_hash", "tac_frequency", "filename", "load_date"
+    )
+
+
+HISTORY_REPAIR_SQL = STORE_CTES + f"""
+, records AS (SELECT DISTINCT event_type, {RECORD_LIST} FROM history),
+counts AS (
+  SELECT event_type, call_event_date, tac_code, {distinct_sql("imei_hash")} AS tac_frequency
+  FROM records WHERE tac_code IS NOT NULL GROUP BY ALL
+)
+SELECT r.id, r.event_type AS call_event_detail, r.call_event_date, r.tac_code, r.imei_hash, c.tac_frequency,
+       r.filename, r.load_date
+FROM records r LEFT JOIN counts c
+  ON c.event_type = r.event_type AND c.call_event_date = r.call_event_date AND c.tac_code = r.tac_code
+"""
+
+
+def next_run_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifests for the next run: every type and date with staged records that
+    neither the store of earlier records nor the last run's output holds."""
+    s = StoreInputs(spark, folder)
+    output = spark.read.parquet(f"{folder.rstrip('/')}/enriched_output.parquet")
+    pairs = stored(upkeep.new_dates(s.stage, [s.history, output]), "new-dates")
+    prefix = new_work_folder(spark, "dates")
+    upkeep.write_manifests(pairs, prefix)
+    written = read_manifest_files(spark, prefix).select(EVENT_TYPE, F.col("line").alias("event_date"))
+    return written.join(pairs, [EVENT_TYPE, "event_date"])
+
+
+NEXT_RUN_MANIFEST_SQL = STORE_CTES + f"""
+, new AS (
+  SELECT event_type, {RECORD_LIST} FROM stage
+  EXCEPT (SELECT event_type, {RECORD_LIST} FROM history UNION ALL SELECT event_type, {RECORD_LIST} FROM enriched_output)
+)
+SELECT event_type, call_event_date AS event_date, count(*) AS new_records FROM new
+WHERE regexp_full_match(call_event_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND try_strptime(call_event_date, '%Y-%m-%d') IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def fill_missing_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged records whose missing model is the one that their device last reported;
+    stored per type with all record columns, so that a run can read them."""
+    s = StoreInputs(spark, folder)
+    filled = models.fill_missing_models(s.stage, s.history)
+    prefix = new_work_folder(spark, "filled-stage")
+    for event_type in EVENT_TYPES:
+        own = filled.where(F.col(EVENT_TYPE) == event_type)
+        own.select(*RECORD_COLUMNS).write.parquet(stage_path(prefix, event_type))
+    return filled.select(EVENT_TYPE, "id", "call_event_date", "tac_code", "imei_hash", "filled")
+
+
+FILL_MISSING_MODELS_SQL = STORE_CTES + f"""
+, reports AS (
+  SELECT imei_hash, {UTC_SECONDS} AS moment, min(tac_code) AS model
+  FROM (SELECT imei_hash, local_timestamp, utc_time_offset, tac_code FROM stage
+        UNION ALL SELECT imei_hash, local_timestamp, utc_time_offset, tac_code FROM history)
+  WHERE tac_code IS NOT NULL AND imei_hash IS NOT NULL GROUP BY ALL
+)
+SELECT s.event_type, s.id, s.call_event_date, coalesce(s.tac_code, r.model) AS tac_code, s.imei_hash,
+       s.tac_code IS NULL AND r.model IS NOT NULL AS filled
+FROM (SELECT *, {UTC_SECONDS} AS moment FROM stage) s
+ASOF LEFT JOIN (FROM reports WHERE moment IS NOT NULL) r ON s.imei_hash = r.imei_hash AND s.moment >= r.moment
+"""
+
+
+def coarsened_release(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Staged records on listed dates to pass on without device or subscriber ids: of
+    model, place, network and truncated number each keeps what ``k`` devices share.
+    Records that share too little are stored apart."""
+    s = StoreInputs(spark, folder)
+    released, withheld = release.coarsened_records(s.scope, s.stage, k)
+    stored(withheld, "withheld-records")
+    return stored(released, "coarsened-release")
+
+
+_LEVELS = [[release.QUASI_IDENTIFIERS.index(c) + 1 for c in chosen] for chosen in release.column_sets()]
+_ROUNDS = ["".join(map(str, level)) for level in sorted(_LEVELS, key=lambda level: -len(level))] + [""]
+_ROUND_SQL = """
+, round{n} AS MATERIALIZED (
+  SELECT * EXCLUDE (devices),
+         count(DISTINCT coalesce(imei_hash, '-')) OVER (PARTITION BY {columns}) AS devices
+  FROM {before} WHERE devices < 5
+)"""
+COARSENED_RELEASE_SQL = (
+    STORE_CTES
+    + """
+, round0 AS (
+  SELECT s.*, 0 AS devices FROM stage s JOIN listed l ON l.event_type = s.event_type AND l.event_date = s.call_event_date
+)"""
+    + "".join(
+        _ROUND_SQL.format(
+            n=n, before=f"round{n - 1}",
+            columns=", ".join(["event_type", "call_event_date", *(release.QUASI_IDENTIFIERS[int(c) - 1] for c in shown)]),
+        )
+        for n, shown in enumerate(_ROUNDS, 1)
+    )
+    + "\nUNION ALL ".join(
+        "\nSELECT event_type, call_event_date, "
+        + ", ".join(c if str(i) in shown else f"NULL AS {c}" for i, c in enumerate(release.QUASI_IDENTIFIERS, 1))
+        + f", {', '.join(release.MEASURES)}, '{shown}' AS shown, devices FROM round{n} WHERE devices >= 5"
+        for n, shown in enumerate(_ROUNDS, 1)
+    )
+)

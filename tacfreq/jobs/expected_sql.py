@@ -33,6 +33,13 @@ def distinct_sql(column: str) -> str:
     return f"(count(DISTINCT {column}) + max(CASE WHEN {column} IS NULL THEN 1 ELSE 0 END))"
 
 
+# Seconds since 1970 in UTC at which a record starts, NULL when not told.
+UTC_SECONDS = """CASE WHEN regexp_full_match(local_timestamp, '[0-9]{14}')
+       AND regexp_full_match(utc_time_offset, '[+-]([01][0-9]|2[0-3])[0-5][0-9]')
+  THEN CAST(epoch(try_strptime(local_timestamp, '%Y%m%d%H%M%S')) AS BIGINT)
+       - CAST(utc_time_offset[1] || '1' AS BIGINT)
+         * (CAST(utc_time_offset[2:3] AS BIGINT) * 3600 + CAST(utc_time_offset[4:5] AS BIGINT) * 60) END"""
+
 STAGE_UNION = "\n  UNION ALL ".join(
     f"SELECT '{event_type}' AS event_type, {RECORD_LIST} FROM {table}"
     for event_type, table in STAGE_TABLES.items()
@@ -49,7 +56,7 @@ history AS (
 ),
 first_cells AS (
   SELECT line_id, event_type, NULLIF({UNQUOTE.format(c="split_part(line, ',', 1)")}, '') AS event_date
-  FROM event_dates WHERE line <> ''
+  FROM event_dates WHERE regexp_matches(line, '[^ \\t]')
 ),
 listed AS (
   SELECT DISTINCT event_type, event_date FROM first_cells WHERE event_date IS NOT NULL

@@ -2,8 +2,9 @@
 
 The input is one row per raw manifest line (``line_id``, ``event_type``,
 ``line``). The first-cell reading, which runs use, takes the first cell of each
-non-empty line; the every-cell reading takes every non-empty cell. Both are
-kept because they disagree on lines such as ``2026-02-22,2026-02-23``.
+line that is not blank; the every-cell reading takes every non-empty cell, also of
+a line of blanks. Both are kept because they disagree on lines such as
+``2026-02-22,2026-02-23``.
 """
 
 from __future__ import annotations
@@ -15,15 +16,10 @@ from tacfreq.functions.manifest import first_cell, manifest_cells
 from tacfreq.schema import EVENT_DATE, EVENT_TYPE
 
 
-def non_empty_lines(lines: DataFrame) -> DataFrame:
-    """Lines that hold at least one character."""
-    return lines.where(F.col("line") != "")
-
-
 def first_cells(lines: DataFrame) -> DataFrame:
-    """One row per non-empty line: ``line_id``, ``event_type`` and
-    ``event_date`` = the first cell, NULL when that cell is empty."""
-    return non_empty_lines(lines).select(
+    """One row per line that holds more than spaces and tabs: ``line_id``,
+    ``event_type`` and ``event_date`` = the first cell, NULL when it is empty."""
+    return lines.where(F.col("line").rlike(r"[^ \t]")).select(
         "line_id", EVENT_TYPE, first_cell(F.col("line")).alias(EVENT_DATE)
     )
 
@@ -31,7 +27,7 @@ def first_cells(lines: DataFrame) -> DataFrame:
 def all_cells(lines: DataFrame) -> DataFrame:
     """One row per cell of every non-empty line, empty cells included:
     ``line_id``, ``cell_no`` (from 1), ``event_type``, ``value``."""
-    return non_empty_lines(lines).select(
+    return lines.where(F.col("line") != "").select(
         "line_id",
         EVENT_TYPE,
         F.posexplode(manifest_cells(F.col("line"))).alias("pos", "value"),
@@ -49,10 +45,9 @@ def every_cell(lines: DataFrame) -> DataFrame:
 
 def listed_pairs(lines: DataFrame) -> DataFrame:
     """The distinct (event_type, event_date) pairs a run processes, by the
-    first-cell reading: first cells of the lines that are not blank, NULL dates
-    left out."""
+    first-cell reading, NULL dates left out."""
     return (
-        first_cells(lines.where(F.trim("line") != ""))
+        first_cells(lines)
         .where(F.col(EVENT_DATE).isNotNull())
         .select(EVENT_TYPE, EVENT_DATE)
         .distinct()
@@ -60,8 +55,8 @@ def listed_pairs(lines: DataFrame) -> DataFrame:
 
 
 def every_cell_pairs(lines: DataFrame) -> DataFrame:
-    """The distinct pairs of the every-cell reading, blank lines left out."""
-    return every_cell(lines.where(F.trim("line") != "")).distinct()
+    """The distinct pairs of the every-cell reading."""
+    return every_cell(lines).distinct()
 
 
 def manifest_union(manifests: dict[str, DataFrame], spark: SparkSession | None = None) -> DataFrame:

@@ -72,4 +72,8 @@ def materialize_for_join(frame: DataFrame, limit: int | None = None) -> DataFram
     most ``limit`` rows (default ``BROADCAST_ROW_LIMIT``); otherwise store it,
     so that a hot key of the other side can be split."""
     kept, rows = counted(frame)
-    return F.broadcast(kept) if fits_broadcast(rows, limit) else stored(kept, "join-side")
+    if fits_broadcast(rows, limit):
+        return F.broadcast(kept)
+    side = stored(kept, "join-side")
+    kept.unpersist()
+    return side

@@ -142,6 +142,7 @@ def enrich_batch_files(
     tolerant: bool = False,
     type_dir: str = HISTORY_TYPE_COLUMN,
     record_only: bool = False,
+    every_cell: bool = False,
 ) -> BatchRun:
     """The batch job on a store laid out as files: stage in
     ``<stage_prefix>.<type>/``, history under ``<history_root>/`` partitioned by
@@ -149,8 +150,9 @@ def enrich_batch_files(
     for the listed types and dates."""
     lines = read_manifest_files(spark, dates_prefix)
     stage = read_stage_files(spark, stage_prefix, tolerant=tolerant)
-    history = read_history_files(
-        spark, history_root, listed_pairs(lines), type_column=type_dir, tolerant=tolerant
-    )
+    pairs = every_cell_pairs(lines) if every_cell else listed_pairs(lines)
+    history = read_history_files(spark, history_root, pairs, type_column=type_dir, tolerant=tolerant)
     inputs = [f"{stage_prefix}.{t}" for t in EVENT_TYPES] + [f"{dates_prefix}.{t}" for t in EVENT_TYPES]
-    return enrich_batch(spark, stage, history, lines, output, mode, sink, [*inputs, history_root], type_dir, record_only)
+    return enrich_batch(
+        spark, stage, history, lines, output, mode, sink, [*inputs, history_root], type_dir, record_only, every_cell
+    )

@@ -14,13 +14,16 @@ the store of earlier records uses, so the output can be read back as history.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tacfreq.schema import CALL_DATE, EVENT_TYPE, HISTORY_TYPE_COLUMN
 
+# Partitions cleared side by side: each is a Spark job without tasks to speak of.
+CLEARED_AT_ONCE = 32
+
 # Characters a partition directory name escapes as %XX, as Spark writes them.
 PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x01, 0x20)} | {chr(0x7F)}
 
@@ -78,8 +81,9 @@ def partition_replace(
     """Replace the (type, date) partitions present in ``frame`` and empty the
     partitions named in ``clear``; every other partition is kept.
 
-    Clearing writes an empty file set over the partition directory. It is not
-    atomic with the main write, and both are safe to repeat.
+    Clearing writes an empty file set over the partition directory, several
+    directories at once. It is not atomic with the main write, and both are safe to
+    repeat.
     """
     data = _on_disk(frame, type_dir)
     if rebalance:
@@ -90,10 +94,11 @@ def partition_replace(
         .partitionBy(type_dir, CALL_DATE)
         .parquet(output)
     )
-    empty = data.drop(type_dir, CALL_DATE).where(F.lit(False))
-    for event_type, call_date in clear:
-        target = (
-            f"{output.rstrip('/')}/{type_dir}={escape_partition_value(event_type)}"
-            f"/{CALL_DATE}={escape_partition_value(call_date)}"
-        )
-        empty.write.mode("overwrite").parquet(target)
+    empty = frame.sparkSession.createDataFrame([], data.drop(type_dir, CALL_DATE).schema)
+
+    def clear_one(partition: tuple[str, str]) -> None:
+        event_type, call_date = map(escape_partition_value, partition)
+        empty.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{type_dir}={event_type}/{CALL_DATE}={call_date}")
+
+    with ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:
+        list(pool.map(clear_one, clear))

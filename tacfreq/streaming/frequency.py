@@ -16,6 +16,8 @@ nothing is counted twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +57,14 @@ def _fixed(frame: DataFrame, path: str) -> DataFrame:
     """The frame as it was when ``path`` was first written. Records that have
     since moved from the stream to the earlier records, or dates listed since,
     must not change what the stream counts against."""
-    found = read_optional(frame.sparkSession, f"{path}/rows")
-    if found is None:
-        frame.write.parquet(f"{path}/rows")
-        found = frame.sparkSession.read.parquet(f"{path}/rows")
-    return found
+    spark = frame.sparkSession
+    chosen = read_optional(spark, f"{path}/chosen")
+    if chosen is None or chosen.isEmpty():  # the name is written last, so an interrupted start leaves none
+        name = f"rows-{uuid.uuid4().hex}"
+        frame.write.parquet(f"{path}/{name}")
+        spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{path}/chosen")
+        chosen = spark.read.parquet(f"{path}/chosen")
+    return spark.read.schema(frame.schema).parquet(f"{path}/{chosen.agg(F.min('name')).first()[0]}")
 
 
 def _fixed_base(history: DataFrame, pairs: DataFrame, output: str) -> tuple[ListedScope, DataFrame]:

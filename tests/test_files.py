@@ -8,9 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tacfreq.operators.manifest import every_cell, first_cells
+from tacfreq.operators.manifest import every_cell, first_cells, listed_pairs
 from tacfreq.operators.records import record_projection
 from tacfreq.plans import batch
+from tacfreq.plans.quality import manifest_reader_diff
+from tacfreq.sinks.parquet import partition_replace
 from tacfreq.schema import RECORD_COLUMNS
 from tacfreq.sources.files import (
     read_history_files,
@@ -82,6 +84,17 @@ def test_manifest_file_or_folder_and_cells(spark, tmp_path):
     assert cells == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-05", "junk"]
 
 
+def test_lines_of_blanks_list_nothing(spark):
+    texts = ["2024-01-01", "", " ", "\t", " \t ", "\t2024-01-02", ","]
+    lines = spark.createDataFrame([(n, G, text) for n, text in enumerate(texts)], "line_id long, event_type string, line string")
+    assert [(r.line_id, r.event_date) for r in first_cells(lines).orderBy("line_id").collect()] == [
+        (0, "2024-01-01"), (5, "\t2024-01-02"), (6, None),
+    ]
+    assert {r.event_date for r in listed_pairs(lines).collect()} == {"2024-01-01", "\t2024-01-02"}
+    found = {(r.event_date, r.only_in) for r in manifest_reader_diff(lines).collect()}
+    assert found == {(text, "every_cell") for text in (" ", "\t", " \t ")}
+
+
 def test_corrupt_file_strict_or_tolerant(spark, tmp_path):
     path = str(tmp_path / "stage")
     spark.createDataFrame([(1, "2024-01-01", "a", "T1")], SCHEMA).write.parquet(path)
@@ -92,6 +105,23 @@ def test_corrupt_file_strict_or_tolerant(spark, tmp_path):
         read_optional(spark, path, schema).count()
 
 
+def test_many_partitions_are_cleared_side_by_side(spark, tmp_path):
+    out = str(tmp_path / "out")
+    days = [f"day {n}" for n in range(60)]
+    rows = spark.createDataFrame([(n, G, day) for n, day in enumerate(days)], "id long, event_type string, call_event_date string")
+    partition_replace(rows, out)
+    partition_replace(rows.where("id = 7").withColumn("id", F.lit(70).cast("long")), out, [(G, day) for day in days if day not in ("day 7", "day 8")])
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == [8, 70]
+
+
+def test_every_cell_of_a_manifest_file_lists_a_date(spark, store):
+    _write_text(f"{store}/cells.{G}", ["2024-01-01,2024-01-02"])
+    for every_cell, days in ((False, {"2024-01-01"}), (True, {"2024-01-01", "2024-01-02"})):
+        out = f"{store}/out-{every_cell}"
+        batch.enrich_batch_files(spark, f"{store}/stage", f"{store}/history", f"{store}/cells", out, every_cell=every_cell)
+        assert {row[1] for row in _written(spark, out)} == days
+
+
 def test_binary_history_device_counts_once_and_stale_count_ignored(spark, store):
     stage, history, lines = _inputs(spark, store)
     out = f"{store}/out"

@@ -154,3 +154,18 @@ def test_records_that_join_the_history_count_once_after_a_restart(spark, tmp_pat
     _land(spark, f"{root}/landing", FIRST)
     first = run(HISTORY, pairs)
     assert run([*HISTORY, *FIRST], pairs.limit(1)) == first
+
+
+def test_a_stream_starts_after_an_interrupted_first_start(spark, tmp_path):
+    root = str(tmp_path)
+    record = spark.createDataFrame([], RECORD).schema
+    pairs = spark.createDataFrame(LISTED, "event_type string, event_date string")
+    earlier = spark.createDataFrame(HISTORY, f"event_type string, {RECORD}")
+    # what a start leaves that stopped while it stored its base
+    pairs.limit(1).write.parquet(f"{root}/out-listed/rows-broken-off")
+    (tmp_path / "out-base" / "chosen" / "_temporary").mkdir(parents=True)
+    _land(spark, f"{root}/landing", FIRST)
+    stream = read_staged_stream(spark, f"{root}/landing", record)
+    start_frequency_stream(stream, earlier, pairs, f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = current_frequencies(spark, earlier, pairs, f"{root}/out").collect()
+    assert {(r.event_type, r.call_event_date, r.tac_code): r.tac_frequency for r in got} == _brute_force(FIRST + HISTORY)
