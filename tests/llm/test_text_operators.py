@@ -133,6 +133,39 @@ def test_main_text_of_pages(spark):
     assert [r[0] for r in rows.select(pages.extracted(F.col("html"))).collect()][1:3] == ["", ""]
 
 
+PROSE = "Some words of real text that go on for a while, "
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article><p>{}</p></article></div>',
+    '<div class="no-sidebar"><main><p>{}</p></main></div>',
+    '<article><div class="share-price"><p>{}</p></div></article>',
+    '<form id="aspnetForm"><div><article><p>{}</p></article></div></form>',
+    '<div class="widget"><article><p>{}</p><aside><article>Read this too</article></aside></article></div>',
+    '<article><p>{}</p></article><section id="comments"><article>I liked it a lot, thank you for it.</article></section>',
+    '<p class="ad">Buy now<p>{}',
+    '<div class="menu top-links">Home of all</div><p>{}</p><div id="site-footer">An imprint without links.</div>',
+])
+@pytest.mark.parametrize("text", [PROSE * 5, "Up three percent"])
+def test_names_mark_only_what_they_name(page, text):
+    assert pages.main_text(page.format(text)) == text.strip()
+
+
+def test_main_text_of_a_page_without_article_markup():
+    page = f"""<body class="page menu"><form id="aspnetForm"><div id="header">My site</div>
+    <ul><li><a href="1">Home</a><li><a href="2">All the news</a></ul><div><h1>The title</h1><p>{PROSE * 4}<p>{PROSE}<p>Short end.</div>
+    <ul><li><a href="3">Next</a></ul></form><form><label>Your mail address</label></form>"""
+    assert pages.main_text(page) == "\n".join(["The title", (PROSE * 4).strip(), PROSE.strip(), "Short end."])
+
+
+def test_main_text_of_odd_and_very_long_pages(spark):
+    page = "<article>" + f"<p>{PROSE}" * 40_000 + "</b></div>" * 40_000 + "<p>Last"
+    rows = spark.createDataFrame([(page, 1), (page, 1), ("<p" * 9, 2)], "html string, text int")
+    texts = [r[0] for r in rows.select(pages.extracted(F.col("html"))).collect()]
+    assert texts[0] == texts[1] == f"{PROSE.strip()}\n" * 40_000 + "Last"
+    assert rows.limit(0).select(pages.extracted(F.col("html"))).count() == 0
+
+
 def test_labelled_blocks_are_learned():
     wrong = [row for row in pages.LABELLED_BLOCKS if pages.is_main(row[:-1], pages.tree()) != bool(row[-1])]
     assert len(wrong) <= len(pages.LABELLED_BLOCKS) // 10
