@@ -7,7 +7,10 @@ size at once, conflicts being settled by rank; the gaps shrink, and the next
 step begins. Documents of one length are interchangeable, and so are gaps of
 one size, so a step works on counts: the sweep sees at most one entry per
 length, however many documents there are. Spark then gives every document its
-rank within its length, which tells its sequence and its place there.
+rank within its length, which tells its sequence and its place there. A piece that
+fills a sequence has one of its own and needs no rank.
+
+Equal rows get places of their own, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,13 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacfreq.operators.sizing import materialize_for_join
+
 SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
-# Documents of one length are ranked in this many groups at once, so that a
-# length that many documents share is still spread over tasks.
-RANK_GROUPS = 64
+# Documents of one length are ranked in groups of about this many, so that a length
+# that many documents share is spread over tasks.
+RANK_ROWS = 20_000
 
 # Words whose ids a worker remembers.
 REMEMBERED_WORDS = 700_000
@@ -165,6 +170,7 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS)
     that tell rows of one length apart. The rows are read twice, so pass a
     table that is stored. Equal rows get places of their own."""
     sizes = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    sizes.pop(capacity, None)
     plan = sorted(best_fit(sizes, capacity))
     lengths, ranks, firsts, each, offsets = (np.array(c, np.int64) for c in zip(*plan)) if plan else [np.zeros(0, np.int64)] * 5
     keys = (lengths << 48) + ranks
@@ -178,17 +184,21 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS)
             [pa.array(firsts[at] + sequence), pa.array(offsets[at] + nth * length)], ["sequence_id", "offset"]
         )
 
-    group = F.pmod(F.xxhash64(*order), F.lit(RANK_GROUPS)).alias("_group")
-    grouped = pieces.select("*", group)
+    groups = pieces.sparkSession.createDataFrame(
+        [(length, -(-count // RANK_ROWS)) for length, count in sizes.items()], "length long, _groups long"
+    )  # fewer than ``capacity`` rows
+    grouped = pieces.join(F.broadcast(groups), "length").withColumn("_group", F.pmod(F.xxhash64(*order), "_groups"))
     before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        grouped.groupBy("length", "_group").count()
-        .select("length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    )  # at most ``capacity * RANK_GROUPS`` rows
+    starts = grouped.groupBy("length", "_group").count().select(
+        "length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
+    )
     within = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*order))
-    return (
+    placed = (
         grouped.withColumn("_within", within)
-        .join(F.broadcast(starts), ["length", "_group"])
+        .join(materialize_for_join(starts), ["length", "_group"])
         .withColumn("_place", place("length", F.col("_before") + F.col("_within") - 1))
         .select(*pieces.columns, "_place.*")
     )
+    own = (-1 - F.monotonically_increasing_id()).alias("sequence_id")  # the others count from 0
+    full = pieces.where(F.col("length") == capacity).select(*pieces.columns, own, F.lit(0).cast("long").alias("offset"))
+    return placed.unionByName(full)

@@ -1,8 +1,9 @@
 """SimHash near-duplicate detection with bit-sliced comparison.
 
 Fingerprints that differ in at most ``RADIUS`` of 64 bits agree in at least two
-of six blocks of bits, so each is put into one bucket per pair of blocks. A
-larger radius takes more blocks. In a
+of six blocks of bits, so each is put into one bucket per pair of blocks. Larger
+radii take more blocks, and so do larger tables: buckets then share three of
+seven blocks, or four of eight, so that they stay small and still miss no pair. In a
 bucket the bits lie in planes: bit 0 of all fingerprints, then bit 1, and so
 on. XOR of a plane with itself, shifted, compares that bit of many pairs at
 once; carry-save counters, themselves planes, add up the distances, and blocks
@@ -33,6 +34,9 @@ SEED = 42
 LARGEST_RADIUS = 7
 PLANES_PER_CHECK = 8
 
+# Fingerprints that a bucket may hold on average before buckets are made narrower.
+BUCKET_ROWS = 64
+
 
 def simhash(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
     """The fingerprint of a text's shingles: each bit is set if it is set in
@@ -61,14 +65,25 @@ def fingerprint(text: Column, shingle: int = SHINGLE_WORDS) -> Column:
     return prints(text)
 
 
-def blocks(radius: int) -> list[tuple[int, int]]:
-    """First bit and size of each block: two more blocks than bits may differ,
-    and six at least."""
+def shared_blocks(radius: int, rows: int) -> int:
+    """How many blocks of bits the members of a bucket share: two, or more where
+    ``rows`` fingerprints would crowd the buckets."""
     if not 0 <= radius <= LARGEST_RADIUS:
         raise ValueError(f"radius must be from 0 to {LARGEST_RADIUS}, not {radius}")
-    number = max(6, radius + 2)
+    shared = 2
+    while rows >> (64 * shared // (radius + shared)) > BUCKET_ROWS:
+        shared += 1
+    return shared
+
+
+def bucket_columns(radius: int, shared: int) -> list[Column]:
+    """A bucket of the column ``print`` for every ``shared`` of the blocks: as there
+    are ``radius`` blocks more, no pair within the radius is missed."""
+    number = radius + shared
     sizes = [64 // number + (n < 64 % number) for n in range(number)]
-    return list(zip(accumulate(sizes, initial=0), sizes))
+    firsts = accumulate(sizes, initial=0)
+    blocks = [F.shiftrightunsigned("print", first).bitwiseAND(F.lit((1 << size) - 1)) for first, size in zip(firsts, sizes)]
+    return [F.xxhash64(F.lit(n), *chosen) for n, chosen in enumerate(combinations(blocks, shared))]
 
 
 def near(prints: np.ndarray, shift: int, radius: int = RADIUS) -> np.ndarray:
@@ -132,13 +147,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")), "fingerprints")
     nodes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("node")).where("node is not null"), "fingerprint-nodes")
 
-    def block(first: int, size: int) -> Column:
-        return F.shiftrightunsigned("print", first).bitwiseAND(F.lit((1 << size) - 1))
-
-    buckets = [
-        F.shiftleft(F.lit(n).cast("long"), 32) + F.shiftleft(block(*a), 16) + block(*b)
-        for n, (a, b) in enumerate(combinations(blocks(radius), 2))
-    ]
+    buckets = bucket_columns(radius, shared_blocks(radius, nodes.count()))
     rows = nodes.select("node", "print", F.explode(F.array(*buckets)).alias("bucket"))
     edges = compared(tiled(rows, "node"), lambda table: links(table, radius), "src long, dst long")
     groups = connected_components(edges)
@@ -152,7 +161,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a clean-up keeps: of each group of near
-    duplicates the document with the least id. Rows without an id stay."""
+    duplicates the document with the least id. Rows without an id stay, and rows
+    that share an id are one document: they stay or go together."""
     groups = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
     copies = stored(groups, "near-duplicates")
     return docs.join(copies, "doc_id", "left_anti")

@@ -9,6 +9,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tacfreq.llm import ngrams, repeats, simhash, tiles, vectors
 
@@ -54,6 +55,21 @@ def test_simhash_finds_all_links_of_a_larger_radius(documents, monkeypatch):
         simhash.near_duplicates(docs, radius=8)
 
 
+def test_simhash_buckets_narrow_as_rows_grow_and_miss_no_pair(spark):
+    assert [simhash.shared_blocks(4, rows) for rows in (0, 10**6, 10**9, 10**11)] == [2, 2, 3, 4]
+    r = random.Random(8)
+    for shared in (2, 3, 4):
+        rows = []
+        for _ in range(100):
+            a = r.getrandbits(64)
+            b = a ^ sum(1 << bit for bit in r.sample(range(64), 4))
+            rows.append(tuple(int(np.uint64(x).astype(np.int64)) for x in (a, b)))
+        frame = spark.createDataFrame(rows, "a long, b long")
+        both = [frame.withColumnRenamed(c, "print").select(F.array(*simhash.bucket_columns(4, shared)).alias(c)) for c in "ab"]
+        found = [[row[0] for row in side.collect()] for side in both]
+        assert all(set(x) & set(y) for x, y in zip(*found))
+
+
 def test_simhash_handles_rows_without_id_and_empty_tables(documents, prose):
     docs = documents([(None, prose(1)), (5, prose(1)), (None, prose(2))])
     assert simhash.first_of_each_group(docs).count() == 3

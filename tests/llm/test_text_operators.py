@@ -194,3 +194,15 @@ def test_packing_fills_sequences_without_gaps(documents, odd_rows, prose, capaci
     assert max(used.values()) <= capacity
     assert len(used) <= 1.1 * sum(used.values()) / capacity + 1
     assert packing.packed(pieces.limit(0), ["doc_id", "piece"]).count() == 0
+
+
+def test_a_common_length_is_ranked_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANK_ROWS", 10)
+    lengths = [*[9] * 300, *[4] * 150, *[3] * 20]
+    rows = spark.createDataFrame([(n, length) for n, length in enumerate(lengths)], "doc_id long, length long")
+    placed = packing.packed(rows, ["doc_id"], 9)
+    used = {}
+    for r in sorted(placed.collect(), key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == used.get(r["sequence_id"], 0)
+        used[r["sequence_id"]] = r["offset"] + r["length"]
+    assert len(used) == 300 + 75 + 7 and max(used.values()) == 9
