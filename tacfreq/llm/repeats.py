@@ -38,6 +38,8 @@ ANCHOR = 16
 SEGMENT_SUFFIXES = 64
 # Segments of one anchor that may meet in one task, counted to within a factor of two.
 ANCHOR_SEGMENTS = 100_000
+# Segments that a task remembers to have sent, at least.
+REMEMBERED_SEGMENTS = 1_000_000
 COUNTED = np.dtype([("anchor", np.uint32), ("segments", np.uint32)])
 
 
@@ -112,6 +114,33 @@ def _usable(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return ids.fill_null(0).to_numpy(False), ids.is_valid().to_numpy(False)
 
 
+def _least_of_each(code: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Where the least document of each code stands, sorted by code."""
+    order = np.lexsort((doc, code))
+    return order[np.r_[True, code[order][1:] != code[order][:-1]][: len(order)]]
+
+
+class Sent:
+    """The segments that a task has sent, so that a passage in every document is
+    sent once per task, and again only for a lesser document."""
+
+    def __init__(self):
+        self.code, self.doc = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def new(self, code: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Which segments (different ones) are yet to be sent; they count as sent."""
+        at = shards.positions(self.code, code)
+        known = at >= 0
+        new = ~known
+        new[known] = doc[known] < self.doc[at[known]]
+        if len(self.code) > REMEMBERED_SEGMENTS:  # forgetting only sends some again
+            self.__init__()
+        codes, docs = np.r_[self.code, code[new]], np.r_[self.doc, doc[new]]
+        least = _least_of_each(codes, docs)
+        self.code, self.doc = codes[least], docs[least]
+        return new
+
+
 class Repeats:
     """For each string of ``WIDTH`` bytes that several documents have, the least
     of them; kept as sorted arrays in a shared folder."""
@@ -151,12 +180,13 @@ class Repeats:
             return shard, int((counts > 1).sum())
 
         def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sent = Sent()
             for part, data, bounds in byte_chunks(batches):
                 ids, valid = _usable(part)
                 first, length, code, key, text = self.candidates(data, bounds, valid)
-                doc = ids[text]
-                order = np.lexsort((doc, code))
-                order = order[np.r_[True, code[order][1:] != code[order][:-1]][: len(order)]]
+                doc = ids[text].astype(np.int64)
+                order = _least_of_each(code, doc)
+                order = order[sent.new(code[order], doc[order])]
                 shard = shards.shard_of(key[order], number)
                 order = order[np.argsort(shard, kind="stable")]
                 rows = shards.pack(
@@ -176,8 +206,7 @@ class Repeats:
             after = np.cumsum(length + WIDTH - 1)
             first = after - length - WIDTH + 1
             code = span_hashes(data, first, after)
-            order = np.lexsort((doc, code))
-            order = order[np.r_[True, code[order][1:] != code[order][:-1]]]
+            order = _least_of_each(code, doc)
             code, first, length, doc = code[order], first[order], length[order], doc[order]
             ends = np.cumsum(length)
             starts = np.arange(ends[-1]) + np.repeat(first - ends + length, length)

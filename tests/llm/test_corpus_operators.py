@@ -102,6 +102,15 @@ def test_repeats_match_a_plain_search(documents, odd_rows, prose):
     assert got == plain_removal(rows)
 
 
+def test_a_task_sends_a_segment_once_or_for_a_lesser_document():
+    sent = repeats.Sent()
+    codes = lambda *values: np.array(values, np.uint64)
+    assert sent.new(codes(3, 5), np.array([7, 7])).tolist() == [True, True]
+    assert sent.new(codes(3, 4, 5), np.array([8, 8, 2])).tolist() == [False, True, True]
+    assert sent.new(codes(3, 4, 5), np.array([7, 8, 2])).tolist() == [False] * 3
+    assert sent.new(codes(), np.zeros(0, np.int64)).tolist() == []
+
+
 def test_a_frequent_phrase_is_spread_over_many_tasks(documents, prose, monkeypatch):
     monkeypatch.setattr(repeats.Repeats.__init__, "__defaults__", (50,))
     shared = prose(1, 30)
