@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tacfreq.llm.texts import release_memory
 from tacfreq.operators.sizing import materialize_for_join
 
 SEQUENCE_TOKENS = 4096
@@ -129,6 +130,7 @@ def token_pieces(
                 if keep_ids:
                     out.append(pa.array(columns[4], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(out, names)
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(cut, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
 

@@ -8,6 +8,7 @@ makes a piece of its own).
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,6 +26,15 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def release_memory() -> None:
+    """Give back what a task has freed. Workers live on after a task, and the memory
+    they keep would add to that of the next operator's workers."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     values = values.astype(np.uint64)
@@ -70,6 +80,7 @@ def byte_chunks(
                 bounds[first : after + 1] - bounds[first],
             )
             first = after
+    release_memory()
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
