@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tacfreq.llm.texts import mixed
+from tacfreq.llm.texts import mixed, release_memory
 from tacfreq.llm.tiles import whole_groups
 from tacfreq.storage import new_work_folder
 
@@ -100,6 +100,7 @@ def merged(packed: DataFrame, merge: Callable[[int, pa.Table], tuple], schema: s
             rows = [merge(int(shard[a]), table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
             names = [field.split()[0] for field in schema.split(",")]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+        release_memory()
 
     return packed.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema)
 

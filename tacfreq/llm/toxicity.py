@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tacfreq.llm.texts import release_memory
 from tacfreq.storage import stored
 
 # Letters that a digit or sign may stand for.
@@ -307,6 +308,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
             if len(known) > 200_000:
                 known.clear()
                 told.clear()
+        known.clear()
+        told.clear()
+        release_memory()
         return pa.array(out, pa.float64())
 
     return score(text)
