@@ -24,7 +24,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def harmless_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that a model of the labelled ones does not find toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    model = toxicity.train(toxicity.training_rows(docs, labels))
+    model = toxicity.train(toxicity.training_rows(docs, labels), docs)
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 

@@ -75,7 +75,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labels."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = _split(5) == 0
-    model = toxicity.train(toxicity.training_rows(docs, labels.where(~held_out)))
+    model = toxicity.train(toxicity.training_rows(docs, labels.where(~held_out)), docs)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -3,12 +3,16 @@
 Noisy-channel restoration: a writer who means ``word`` may type look-alike
 characters, repeat letters, or put signs or blanks between them. Each disguised
 word becomes a lattice of the letters that its characters may stand for, and a
-Viterbi search picks the reading that a character model of the training texts
-finds likeliest. Ordinary words stay as they are.
+Viterbi search picks the reading that a character model of all texts finds
+likeliest. Ordinary words stay as they are.
 
 The restored words are scored by a decision list learned from labelled texts:
 words and word beginnings that almost only toxic texts use, picked one after
 the other so that each explains texts that the ones before do not.
+
+A null text counts as empty. Rows are scored one by one: repeated rows get equal
+scores, an empty table gives an empty result, and columns other than those named
+are never read. Without any labelled row every text scores 0.
 """
 
 from __future__ import annotations
@@ -47,6 +51,10 @@ DROPPED = 4.0
 
 # Labelled rows to learn from, at most about.
 TRAINING_ROWS = 20_000
+# The least share of all letter triples that a known one has.
+RAREST = 1e-6
+# Different runs of characters that a task holds before it cuts them into letters.
+HELD_RUNS = 200_000
 BEGINNINGS = (5, 6, 7)
 LEAST_NEW_TEXTS = 3
 LEAST_PRECISION = 0.9
@@ -190,33 +198,62 @@ def features(found: Iterable[str]) -> set[str]:
     return out
 
 
-def letter_model(texts: DataFrame) -> ToxicityModel:
-    """The character model of the texts' plain words, smoothed, and the words
-    that more than one text has."""
+def letter_counts(texts: DataFrame) -> dict[str, int]:
+    """How often each letter follows two others in the words of all ``texts``, a
+    repeated word counting once a text. Triples rarer than ``RAREST`` are left
+    out, so at most one over ``RAREST`` of them come back, however many texts."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs: Counter[str] = Counter()
+        triples: Counter[str] = Counter()
+
+        def cut() -> None:
+            for run, n in runs.items():
+                for word in WORD.findall(run):
+                    padded = f"  {word} "
+                    for at in range(len(word) + 1):
+                        triples[padded[at : at + 3]] += n
+            runs.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                runs.update(set((text.as_py() or "").lower().split()))
+                if len(runs) > HELD_RUNS:
+                    cut()
+        cut()
+        yield pa.RecordBatch.from_arrays([pa.array(list(triples), pa.string()), pa.array(list(triples.values()), pa.int64())], ["triple", "n"])
+        release_memory()
+
+    found = texts.select("text").mapInArrow(count, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+    found = stored(found, "letter-triples")
+    total = found.agg(F.sum("n")).first()[0] or 0
+    return {r["triple"]: r["n"] for r in found.where(F.col("n") >= RAREST * total).collect()}
+
+
+def word_counts(texts: DataFrame) -> dict[str, int]:
+    """The words that more than one of the texts has, and how many have each."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words: Counter[str] = Counter()
             for text in batch.column(0):
                 words.update(set(WORD.findall((text.as_py() or "").lower())))
-            counts: Counter[str] = Counter()
-            for word, n in words.items():
-                padded = f"  {word} "  # longer than its grams
-                counts[padded] = n
-                for at in range(len(word) + 1):
-                    counts[padded[at : at + 3]] += n
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["gram", "n"])
-
-    summed = texts.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    found = {r["gram"]: r["n"] for r in summed.where((F.length("gram") == 3) | (F.col("n") > 1)).collect()}
-    counts = {gram: n for gram, n in found.items() if len(gram) == 3}
-    listed = sorted((gram.strip(" "), n) for gram, n in found.items() if len(gram) > 3)
-    total = sum(n for _, n in listed)
+            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
+
+    summed = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return {r["word"]: r["n"] for r in summed.where("n > 1").collect()}
+
+
+def spelling_model(labelled: DataFrame, texts: DataFrame) -> ToxicityModel:
+    """The character model of the words of all ``texts``, smoothed, and the list of
+    words that several ``labelled`` texts have."""
+    triples, listed = letter_counts(texts), sorted(word_counts(labelled).items())
     before: Counter[str] = Counter()
-    for gram, n in counts.items():
-        before[gram[:2]] += n
+    for triple, n in triples.items():
+        before[triple[:2]] += n
+    total = sum(n for _, n in listed)
     return ToxicityModel(
-        {gram: math.log(n / (before[gram[:2]] + 30)) for gram, n in counts.items()},
+        {triple: math.log(n / (before[triple[:2]] + 30)) for triple, n in triples.items()},
         listed=[word for word, _ in listed],
         chances=[math.log(n / total) for _, n in listed],
     )
@@ -233,10 +270,11 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
 
 
-def train(usable: DataFrame) -> ToxicityModel:
+def train(usable: DataFrame, texts: DataFrame | None = None) -> ToxicityModel:
     """Learn from the rows of ``training_rows``, whose bound also bounds what
-    the driver gets."""
-    model = letter_model(usable)
+    the driver gets, and the letters of all ``texts`` (a ``text`` each, labelled
+    or not; those of ``usable`` if none are given)."""
+    model = spelling_model(usable, usable if texts is None else texts)
 
     def used(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}

@@ -105,6 +105,26 @@ def test_toxicity_sees_through_disguise(spark, documents, odd_rows, prose):
     assert all(0 <= r["s"] < 0.5 for r in odd)
 
 
+def test_letters_are_counted_over_all_texts(documents, odd_rows, prose, monkeypatch):
+    monkeypatch.setattr(toxicity, "HELD_RUNS", 50)
+    rows = [*((i, t) for i, t in odd_rows if len(t or "") < 5000), *((100 + n, prose(n, 30)) for n in range(20))]
+    expected = Counter()
+    for _, text in rows:
+        for run in set((text or "").lower().split()):
+            for word in re.findall(r"[^\W\d_]+", run):
+                expected.update("".join(triple) for triple in zip(" " + " " + word, " " + word, word + " "))
+    assert toxicity.letter_counts(documents(rows)) == expected
+    assert toxicity.letter_counts(documents([])) == {}
+
+
+def test_toxicity_without_labels_or_texts(spark, documents, prose):
+    docs = documents([(1, prose(1)), (2, None), (2, None)])
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.train(toxicity.training_rows(docs, none), docs)
+    assert [r["s"] for r in docs.select(toxicity.toxicity(F.col("text"), model).alias("s")).collect()] == [0, 0, 0]
+    assert docs.limit(0).select(toxicity.toxicity(F.col("text"), model).alias("s")).count() == 0
+
+
 def test_toxicity_sees_doubled_stretched_and_spaced_words(spark, documents, prose):
     # An invented insult, and disguised forms of it made up for the test.
     insult = "gribloid"
