@@ -18,16 +18,21 @@ word is equally unknown and scores log10 of 1.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tacfreq.llm import shards
 from tacfreq.llm.texts import LOWER, byte_chunks, span_hashes, word_spans
 
 END = np.uint64(0)
 
+# A pair is one 64-bit key: two word numbers below this. Where there are more words,
+# pairs are counted in one pass for each two blocks of so many words.
+BLOCK_WORDS = 1 << 32
+
 
 def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, A-Z lower-cased, each text followed by an
@@ -51,7 +56,7 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
 class WordPairModel:
     """A model learned from the ``text`` of all rows of ``docs``."""
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, block_words: int = BLOCK_WORDS):
         spark = docs.sparkSession
         self.number = number = shards.shard_number(spark)
         self.folder = folder = shards.mounted_folder(spark, "word-pairs")
@@ -72,27 +77,12 @@ class WordPairModel:
             sizes[row["shard"] + 1] = row["words"]
         self.before = np.cumsum(sizes)  # words of the shards before each
         self.vocabulary, self.total = int(self.before[-1]), sum(row["total"] for row in found)
-        if self.vocabulary >= 1 << 32:
-            raise ValueError("word numbers of more than 32 bits are not supported")
-
-        def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def numbered() -> Iterator[np.ndarray]:
-                for _, data, bounds in byte_chunks(batches):
-                    found, which = np.unique(tokens(data, bounds)[0], return_inverse=True)
-                    words = self.words(found)[0]
-                    end = words[np.searchsorted(found, END)]
-                    yield self.pair(np.r_[end, words[which[:-1]]], words[which])
-
-            yield from shards.counted(numbered(), number)
-
-        def keep_pairs(shard: int, table: pa.Table) -> tuple:
-            keys, counts = shards.received(table)
-            shards.save(folder, "pairs", shard, keys)
-            shards.save(folder, "pair-counts", shard, counts.astype(np.uint32) if counts.max() < 1 << 32 else counts)
-            return (shard, *(int((counts == n).sum()) for n in range(1, 5)))
+        self.block_words = block_words
+        blocks = -(-self.vocabulary // block_words)
+        self.blocks = list(product(range(blocks), repeat=2))
 
         stats = "shard long, ones long, twos long, threes long, fours long"
-        found = shards.merged(docs.mapInArrow(pairs, shards.SENT), keep_pairs, stats).collect()
+        found = [row for block in self.blocks for row in self._count_pairs(docs, block, stats)]
         self.pair_discounts = discounts(*(sum(row[n] for row in found) for n in range(1, 5)))
 
         def neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,10 +90,10 @@ class WordPairModel:
             many it ends: as keys of word and kind, counted."""
             for batch in batches:
                 held = []
-                for shard in batch.column(0).to_pylist():
-                    keys, counts = shards.load(folder, "pairs", shard), shards.load(folder, "pair-counts", shard)
+                for shard, block in product(batch.column(0).to_pylist(), self.blocks):
+                    keys, counts = (shards.load(folder, name, shard) for name in self.files(block))
                     kind = np.minimum(counts, 3).astype(np.uint64)
-                    left, right = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
+                    left, right = (np.uint64(b * block_words) + k for b, k in zip(block, (keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF))))
                     held += [shards.combined(left * np.uint64(4) + kind), shards.combined(right * np.uint64(4))]
                 if held:
                     keys, counts = shards.combined(*map(np.concatenate, zip(*held)))
@@ -127,8 +117,41 @@ class WordPairModel:
         self.word_discounts = discounts(ones, twos, threes, fours)
         self.unseen = float(self.word_discounts[1:] @ [ones, twos, many] / self.pairs) if self.pairs else 1.0
 
-    def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
+    def _count_pairs(self, docs: DataFrame, block: tuple[int, int], stats: str) -> list[Row]:
+        """Store the counts of the pairs of a block, and tell how many pairs of
+        each shard were seen once to four times."""
+        number, folder, files = self.number, self.folder, self.files(block)
+
+        def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def numbered() -> Iterator[np.ndarray]:
+                for _, data, bounds in byte_chunks(batches):
+                    found, which = np.unique(tokens(data, bounds)[0], return_inverse=True)
+                    words = self.words(found)[0]
+                    end = words[np.searchsorted(found, END)]
+                    yield self.pairs_of(block, np.r_[end, words[which[:-1]]], words[which])[1]
+
+            yield from shards.counted(numbered(), number)
+
+        def keep(shard: int, table: pa.Table) -> tuple:
+            keys, counts = shards.received(table)
+            shards.save(folder, files[0], shard, keys)
+            shards.save(folder, files[1], shard, counts.astype(np.uint32) if counts.max(initial=0) < 1 << 32 else counts)
+            return (shard, *(int((counts == n).sum()) for n in range(1, 5)))
+
+        return shards.merged(docs.mapInArrow(pairs, shards.SENT), keep, stats).collect()
+
+    def files(self, block: tuple[int, int]) -> tuple[str, str]:
+        """The names of the files with a block's pairs and their counts."""
+        return "pairs-{}-{}".format(*block), "pair-counts-{}-{}".format(*block)
+
+    def pairs_of(self, block: tuple[int, int], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs of word numbers lie in a block, and their keys there."""
+        if len(self.blocks) == 1:
+            own = np.arange(len(left))
+        else:
+            own = np.flatnonzero((left // self.block_words == block[0]) & (right // self.block_words == block[1]))
+            left, right = left[own] % self.block_words, right[own] % self.block_words
+        return own, left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of each word (-1 if unknown), its count, and its
@@ -145,14 +168,19 @@ class WordPairModel:
                 kinds[at] = stored[place] if len(stored) else 0
         return number, count, kinds
 
-    def pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        """How often each pair was seen."""
-        out = np.zeros(len(keys), np.int64)
-        for shard, at in shards.by_shard(keys, self.number):
-            place = shards.positions(shards.load(self.folder, "pairs", shard), keys[at])
-            at, place = at[place >= 0], place[place >= 0]
-            if len(at):
-                out[at] = shards.load(self.folder, "pair-counts", shard)[place]
+    def pair_counts(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How often each pair of known words was seen."""
+        out = np.zeros(len(left), np.int64)
+        for block in self.blocks:
+            own, keys = self.pairs_of(block, left, right)
+            keys, which = np.unique(keys, return_inverse=True)
+            seen, files = np.zeros(len(keys), np.int64), self.files(block)
+            for shard, at in shards.by_shard(keys, self.number):
+                place = shards.positions(shards.load(self.folder, files[0], shard), keys[at])
+                at, place = at[place >= 0], place[place >= 0]
+                if len(at):
+                    seen[at] = shards.load(self.folder, files[1], shard)[place]
+            out[own] = seen[which]
         return out
 
     def log_probabilities(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,8 +194,7 @@ class WordPairModel:
         left, right = which[:-1], which[1:]
         seen = np.zeros(len(hashes), np.int64)
         both = np.flatnonzero((number[left] >= 0) & (number[right] >= 0))
-        keys, place = np.unique(self.pair(number[left[both]], number[right[both]]), return_inverse=True)
-        seen[both] = self.pair_counts(keys)[place]
+        seen[both] = self.pair_counts(number[left[both]], number[right[both]])
         rest = np.where(count > 0, kinds[:, 1:] @ self.pair_discounts[1:] / np.maximum(1, count), 1.0)
         direct = (seen - self.pair_discounts[np.minimum(seen, 3)]) / np.maximum(1, count[left])
         base = np.log10((count + 1) / (self.total + self.vocabulary + 1))

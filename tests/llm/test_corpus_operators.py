@@ -155,9 +155,11 @@ def plain_model(texts):
     return words, probability
 
 
-def test_word_pair_model_matches_a_plain_one(documents, odd_rows, prose):
+@pytest.mark.parametrize("block_words", [100, ngrams.BLOCK_WORDS])
+def test_word_pair_model_matches_a_plain_one(documents, odd_rows, prose, block_words):
     train = [*odd_rows[:7], *((100 + n, prose(n % 7, 50 + n)) for n in range(20))]
-    model = ngrams.WordPairModel(documents(train))
+    model = ngrams.WordPairModel(documents(train), block_words)
+    assert (len(model.blocks) > 1) == (block_words == 100)
     split = lambda text: [*(text or "").encode().lower().split(), b""]
     words, probability = plain_model([split(t) for _, t in train])
     assert (model.total, model.vocabulary) == (sum(words.values()), len(words))
