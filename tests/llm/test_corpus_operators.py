@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,3 +201,23 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, tile_rows):
     assert {n: got[n]["component_id"] for n in range(200)} == components(links, range(200))
     assert all(r["n_links"] == 0 and r["kept"] for i, r in got.items() if i >= 300)
     assert vectors.near_duplicates(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [3, 64])
+def test_short_codes_leave_out_no_link_and_most_others(size):
+    random_ = np.random.default_rng(5)
+    rows = vectors.unit_rows(random_.standard_normal((600, size)))
+    rows[300:330] = vectors.unit_rows(rows[:30] + 0.19 / size**0.5 * random_.standard_normal((30, size)))
+    alike = np.triu(rows @ rows.T >= vectors.LEAST_COSINE, 1).nonzero()
+    assert len(alike[0]) >= 10
+    table = pa.table({"hash": np.arange(600), "code": vectors.short_codes(rows), "tile": np.ones(600, int), "side": np.zeros(600, int)})
+    chosen = {n for batch in vectors.candidates(table) for n in batch.column("hash").to_pylist()}
+    assert chosen >= set(np.concatenate(alike).tolist())
+    assert size == 3 or len(chosen) < 600
+
+
+def test_copies_with_signed_zeros_and_repeated_rows_link(spark):
+    rows = [(1, [0.0, 1.0], 0), (2, [-0.0, 1.0], 0), (2, [-0.0, 1.0], 0), (3, [1.0, 0.0], 0)]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<float>, label int, hash string")
+    got = sorted(map(tuple, vectors.near_duplicates(frame).collect()))
+    assert got == [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 0, 3, True)]
