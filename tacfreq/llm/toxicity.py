@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import takewhile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,9 @@ TRAINING_ROWS = 20_000
 RAREST = 1e-6
 # Different runs of characters that a task holds before it cuts them into letters.
 HELD_RUNS = 200_000
+# Characters of text that it reads before it does so anyway, and that it cuts at once.
+HELD_LETTERS = 1 << 25
+BLOCK_LETTERS = 1 << 20
 BEGINNINGS = (5, 6, 7)
 LEAST_NEW_TEXTS = 3
 LEAST_PRECISION = 0.9
@@ -198,6 +202,30 @@ def features(found: Iterable[str]) -> set[str]:
     return out
 
 
+def letter_triples(runs: Counter[str]) -> Counter[str]:
+    """How often each letter, or the end, follows two others in the words of the
+    counted ``runs`` of characters. Blanks stand around a word."""
+    points = np.frombuffer(f"  {' '.join(runs)} ".encode("utf-32-le"), "<u4")
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs)) + 1
+    times = np.repeat(np.fromiter(runs.values(), np.int32, len(runs)), sizes)
+    shown = np.full(int(points.max()) + 1, 32, np.uint64)
+    for point in np.flatnonzero(np.bincount(points)):
+        if WORD.match(chr(point)):
+            shown[point] = point
+    found: Counter[str] = Counter()
+    for first in range(0, len(times), BLOCK_LETTERS):
+        letters = shown[points[first : first + BLOCK_LETTERS + 2]]
+        second, third = letters[1:-1], letters[2:]
+        own = np.flatnonzero((second != 32) | (third != 32))
+        earlier = np.where(second == 32, second, letters[:-2])
+        codes = earlier << np.uint64(42) | second << np.uint64(21) | third
+        codes, which = np.unique(codes[own], return_inverse=True)
+        counts = np.bincount(which, times[first : first + BLOCK_LETTERS][own]).astype(np.int64)
+        for code, n in zip(codes.tolist(), counts.tolist()):
+            found[chr(code >> 42) + chr(code >> 21 & 0x1FFFFF) + chr(code & 0x1FFFFF)] += n
+    return found
+
+
 def letter_counts(texts: DataFrame) -> dict[str, int]:
     """How often each letter follows two others in the words of all ``texts``, a
     repeated word counting once a text. Triples rarer than ``RAREST`` are left
@@ -207,20 +235,17 @@ def letter_counts(texts: DataFrame) -> dict[str, int]:
         runs: Counter[str] = Counter()
         triples: Counter[str] = Counter()
 
-        def cut() -> None:
-            for run, n in runs.items():
-                for word in WORD.findall(run):
-                    padded = f"  {word} "
-                    for at in range(len(word) + 1):
-                        triples[padded[at : at + 3]] += n
-            runs.clear()
-
+        held = 0
         for batch in batches:
-            for text in batch.column(0):
-                runs.update(set((text.as_py() or "").lower().split()))
-                if len(runs) > HELD_RUNS:
-                    cut()
-        cut()
+            for value in batch.column(0):
+                text = (value.as_py() or "").lower()
+                runs.update(set(text.split()))
+                held += len(text)
+                if len(runs) > HELD_RUNS or held > HELD_LETTERS:
+                    triples.update(letter_triples(runs))
+                    runs.clear()
+                    held = 0
+        triples.update(letter_triples(runs))
         yield pa.RecordBatch.from_arrays([pa.array(list(triples), pa.string()), pa.array(list(triples.values()), pa.int64())], ["triple", "n"])
         release_memory()
 

@@ -115,6 +115,11 @@ def test_letters_are_counted_over_all_texts(documents, odd_rows, prose, monkeypa
                 expected.update("".join(triple) for triple in zip(" " + " " + word, " " + word, word + " "))
     assert toxicity.letter_counts(documents(rows)) == expected
     assert toxicity.letter_counts(documents([])) == {}
+    runs = Counter({"ab,c": 2, "é1": 1, "--": 5})
+    whole = {"  a": 2, " ab": 2, "ab ": 2, "  c": 2, " c ": 2, "  é": 1, " é ": 1}
+    assert toxicity.letter_triples(runs) == whole
+    monkeypatch.setattr(toxicity, "BLOCK_LETTERS", 3)
+    assert toxicity.letter_triples(runs) == whole
 
 
 def test_toxicity_without_labels_or_texts(spark, documents, prose):
