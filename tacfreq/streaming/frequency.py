@@ -78,15 +78,15 @@ def _prepared_base(devices: DataFrame) -> DataFrame:
     """The base devices as match keys, computed once.
 
     Broadcast when a count shows them small; otherwise hash-partitioned on the
-    match key and kept, so each micro-batch shuffles only its own records.
+    match key, sorted by it and kept, so each micro-batch shuffles and sorts
+    only its own records.
     """
     keys = _with_match_key(devices).select(*MATCH_KEY)
-    kept = keys.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= sizing.BROADCAST_ROW_LIMIT:
-        return F.broadcast(kept)
-    kept.unpersist()
+    if devices.count() <= sizing.BROADCAST_ROW_LIMIT:
+        return F.broadcast(keys.persist(StorageLevel.MEMORY_AND_DISK))
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = keys.repartition(partitions, *MATCH_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    placed = keys.repartition(partitions, *MATCH_KEY).sortWithinPartitions(*MATCH_KEY)
+    placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
     placed.count()
     return placed
 

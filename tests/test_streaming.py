@@ -169,3 +169,15 @@ def test_a_stream_starts_after_an_interrupted_first_start(spark, tmp_path):
     start_frequency_stream(stream, earlier, pairs, f"{root}/out", f"{root}/ckpt").awaitTermination()
     got = current_frequencies(spark, earlier, pairs, f"{root}/out").collect()
     assert {(r.event_type, r.call_event_date, r.tac_code): r.tac_frequency for r in got} == _brute_force(FIRST + HISTORY)
+
+
+def test_a_large_base_is_kept_sorted_for_the_micro_batches(spark, monkeypatch):
+    from tacfreq.operators import sizing
+    from tacfreq.streaming.frequency import DEVICE_KEY, _prepared_base
+
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
+    rows = [(G, "2024-01-01", f"T{i % 7}", f"d{i * 37 % 200}") for i in range(200)]
+    base = _prepared_base(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in DEVICE_KEY)))
+    parts = base.rdd.map(tuple).glom().collect()
+    assert sum(map(len, parts)) == len(rows)
+    assert all(part == sorted(part) for part in parts)
